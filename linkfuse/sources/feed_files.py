@@ -17,14 +17,20 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkfuse.sources.feeds import FEEDS_BY_CODE, FeedSpec
 
+# The tokenizer runs in Python workers; ship this module's code with the UDF so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Field separator of each source's files.
 SEPARATORS = {"F": ",", "G": ",", "W": ";"}
 

@@ -1,0 +1,88 @@
+"""Versioned snapshot tables: upserts by key from a streaming ``foreachBatch``.
+
+Without a table format offering ``MERGE``, an upsert writes a new version of
+the table: the previous committed version minus the changed keys, plus the
+changed rows.  Version ``n`` is written by micro-batch ``n`` and then recorded
+in a small commit log; readers take the highest committed version.  A batch
+re-run after a failure rewrites its own version from the same base, so the
+result is exactly-once.  Only the changed keys travel through the anti join;
+the base version is read once per batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMITS = "_commits"
+
+
+def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("version LONG").json(f"{root}/{_COMMITS}")
+    except Exception as exc:  # no version committed yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def committed_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The highest committed version (below ``before`` if given), or None."""
+    log = _commit_log(spark, root)
+    if log is None:
+        return None
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    row = log.agg(F.max("version").alias("v")).first()
+    return None if row is None or row["v"] is None else int(row["v"])
+
+
+def read_version(spark: SparkSession, root: str, version: int, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{root}/v={version}")
+
+
+def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The latest committed version of the table (empty if none)."""
+    v = committed_version(spark, root)
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return read_version(spark, root, v, schema)
+
+
+def stage_batch(spark: SparkSession, root: str, batch_id: int, rows: DataFrame, name: str = "changes") -> DataFrame:
+    """Write a micro-batch's rows to ``root/_<name>/batch=<id>`` and read them back.
+
+    The staged copy is a durable change log and a clean lineage cut: later
+    steps of the batch read files instead of re-running the streaming plan.
+    """
+    path = f"{root}/_{name}/batch={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def upsert(
+    spark: SparkSession,
+    root: str,
+    batch_id: int,
+    changed: DataFrame,
+    removed_keys: DataFrame,
+    keys: list[str],
+    schema: T.StructType,
+) -> None:
+    """Write version ``batch_id``: base minus ``removed_keys`` plus ``changed``.
+
+    ``removed_keys`` holds every key touched by the batch (upserted or
+    deleted); ``changed`` holds the rows that now exist for those keys.
+    """
+    base_version = committed_version(spark, root, before=batch_id)
+    new_rows = changed.select(*[f.name for f in schema.fields])
+    if base_version is None:
+        merged = new_rows
+    else:
+        base = read_version(spark, root, base_version, schema)
+        merged = base.join(removed_keys.select(*keys).distinct(), keys, "left_anti").unionByName(new_rows)
+    merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    spark.createDataFrame([(batch_id,)], "version LONG").coalesce(1).write.mode("append").json(
+        f"{root}/{_COMMITS}"
+    )
