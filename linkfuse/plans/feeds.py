@@ -121,21 +121,19 @@ def platform_domains(spark: SparkSession, data_dir: str, min_names: int = 3) ->
 
 
 def hot_places_domains_approx(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Map-listing domains carrying at least about ``min_share`` of all rows.
+    """Map-listing domains carrying about ``min_share`` or more of all rows.
 
-    A grouped count pre-aggregates on the map side; the total is the same
-    aggregate without grouping.  Domains at or above half the requested share
-    are kept, so every domain at the requested share is certainly returned and
-    nothing below half of it is.
+    A grouped count pre-aggregates on the map side and the total is a scalar
+    subquery over the same scan, so a platform holding a third of all rows
+    costs one partial count per task.  Shares are exact; the cut at three
+    quarters of ``min_share`` returns every domain at ``min_share`` and none
+    below half of it.
     """
     places = _feed(spark, data_dir, PLACES).select("domain")
-    counts = places.groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
-    total = places.agg(F.count(F.lit(1)).alias("total"))
-    return (
-        counts.where(F.col("domain").isNotNull())
-        .join(F.broadcast(total), how="inner")
-        .select("domain", (F.col("n") / F.col("total")).alias("share"))
-        .where(F.col("share") >= min_share * 0.75)
+    total = places.select(F.count(F.lit(1))).scalar()
+    counts = places.where(F.col("domain").isNotNull()).groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("domain", (F.col("n") / total).alias("share")).where(
+        F.col("share") >= min_share * 0.75
     )
 
 
@@ -298,3 +296,156 @@ def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty map-listing rows as they are stored."""
     return prof.preview(_feed(spark, data_dir, PLACES), 20)
+
+
+# --- reference SQL (DuckDB, over views named like the feed tables) -------------
+
+# DuckDB predicate for a valid link key (whole-value match of the domain grammar).
+_VALID = "({c} IS NOT NULL AND regexp_full_match({c}, '" + r"(?:(?:(?:xn--|_)[a-z0-9-]{{0,61}}[a-z0-9]|[a-z0-9](?:[a-z0-9-]{{0,60}}[a-z0-9])?)\.)*(?:xn--)?(?:[a-z0-9][a-z0-9-]{{0,60}}|[a-z0-9-]{{1,30}}\.[a-z]{{2,}})" + "'))"
+
+# Java-style trim: strip leading and trailing characters up to U+0020.
+_JTRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+_KEYS = f"""
+SELECT 'F' AS source, domain FROM social_profiles
+UNION ALL SELECT 'G', domain FROM place_listings
+UNION ALL SELECT 'W', root_domain FROM site_profiles
+"""
+
+VALID_SOCIAL_ROWS_SQL = f"SELECT * FROM social_profiles WHERE {_VALID.format(c='domain')}"
+VALID_PLACES_ROWS_SQL = f"SELECT * FROM place_listings WHERE {_VALID.format(c='domain')}"
+VALID_WEBSITE_ROWS_SQL = f"SELECT * FROM site_profiles WHERE {_VALID.format(c='root_domain')}"
+
+DOMAIN_REJECTS_SQL = f"""
+SELECT source, domain, count(*) AS rejected_rows FROM ({_KEYS})
+WHERE NOT coalesce({_VALID.format(c='domain')}, false) GROUP BY source, domain
+"""
+
+DOMAIN_VALIDITY_SUMMARY_SQL = f"""
+SELECT source, count(*) AS rows,
+       count(*) FILTER (WHERE domain IS NULL) AS null_keys,
+       count(*) FILTER (WHERE domain IS NOT NULL AND NOT {_VALID.format(c='domain')}) AS invalid_keys,
+       count(*) FILTER (WHERE {_VALID.format(c='domain')}) AS valid_rows,
+       count(DISTINCT domain) FILTER (WHERE {_VALID.format(c='domain')}) AS distinct_valid_keys
+FROM ({_KEYS}) GROUP BY source
+"""
+
+PLACES_DOMAIN_FREQUENCY_SQL = f"SELECT domain, count(*) AS rows FROM ({VALID_PLACES_ROWS_SQL}) GROUP BY domain"
+
+PLACES_UNIQUE_DOMAIN_ROWS_SQL = f"""
+SELECT v.* FROM ({VALID_PLACES_ROWS_SQL}) v
+JOIN ({PLACES_DOMAIN_FREQUENCY_SQL}) c USING (domain) WHERE c.rows = 1
+"""
+
+PLACES_SHARED_DOMAIN_ROWS_SQL = f"""
+SELECT v.* FROM ({VALID_PLACES_ROWS_SQL}) v
+JOIN ({PLACES_DOMAIN_FREQUENCY_SQL}) c USING (domain) WHERE c.rows > 1
+"""
+
+FEED_KEY_UNIQUENESS_SQL = f"""
+SELECT 'F' AS source, domain, count(*) AS rows FROM ({VALID_SOCIAL_ROWS_SQL}) GROUP BY domain HAVING count(*) > 1
+UNION ALL
+SELECT 'W', root_domain, count(*) FROM ({VALID_WEBSITE_ROWS_SQL}) GROUP BY root_domain HAVING count(*) > 1
+"""
+
+_NAMES = """
+SELECT name FROM social_profiles
+UNION ALL SELECT name FROM place_listings
+UNION ALL SELECT CASE WHEN legal_name IS NOT NULL AND legal_name <> '' THEN legal_name ELSE site_name END
+FROM site_profiles
+"""
+
+COMPANY_NAME_KEYS_SQL = f"""
+SELECT name, list_sort(list_distinct(list_filter(
+    list_transform(
+        CASE WHEN name = '' THEN [''] WHEN rtrim(name, ' ') = '' THEN []::VARCHAR[]
+             ELSE string_split(rtrim(name, ' '), ' ') END,
+        lambda x: lower(regexp_replace(x, '[^A-Za-z0-9_]', '', 'g'))),
+    lambda x: x NOT IN ('ltd', 'limited', 'and', 'inc', 'incorporation', 'company', 'co', 'gmbh')))) AS name_key
+FROM (SELECT DISTINCT name FROM ({_NAMES}) WHERE name IS NOT NULL)
+"""
+
+_CATEGORIES = """
+SELECT 'F' AS source, categories AS category FROM social_profiles
+UNION ALL SELECT 'G', category FROM place_listings
+UNION ALL SELECT 'W', s_category FROM site_profiles
+"""
+
+# Tokens with positions: split at '|', trailing empty pieces dropped, first copy kept.
+_CATEGORY_TOKENS = f"""
+WITH v AS (SELECT DISTINCT category FROM ({_CATEGORIES}) WHERE category IS NOT NULL),
+s AS (
+    SELECT category, CASE WHEN category = '' THEN [''] WHEN rtrim(category, '|') = '' THEN []::VARCHAR[]
+                          ELSE string_split(rtrim(category, '|'), '|') END AS pieces
+    FROM v
+),
+t AS (SELECT category, unnest(pieces) AS token, generate_subscripts(pieces, 1) AS i FROM s),
+firsts AS (SELECT category, token, min(i) AS i FROM t GROUP BY category, token)
+SELECT category, token, i, {_JTRIM.format(x='lower(token)')} AS token_key FROM firsts
+"""
+
+CATEGORY_KEY_TOKENS_SQL = f"""
+WITH tk AS ({_CATEGORY_TOKENS}),
+v AS (SELECT DISTINCT category FROM ({_CATEGORIES}) WHERE category IS NOT NULL)
+SELECT v.category,
+       coalesce(list(tk.token ORDER BY tk.i) FILTER (WHERE tk.token IS NOT NULL), []::VARCHAR[]) AS tokens,
+       coalesce(list(tk.token_key ORDER BY tk.i) FILTER (WHERE tk.token IS NOT NULL), []::VARCHAR[]) AS token_keys
+FROM v LEFT JOIN tk USING (category) GROUP BY v.category
+"""
+
+CATEGORY_VOCABULARY_SQL = f"""
+WITH tk AS ({_CATEGORY_TOKENS}),
+occ AS (SELECT c.source, tk.token, tk.token_key FROM ({_CATEGORIES}) c JOIN tk USING (category))
+SELECT token_key AS category_key, count(*) AS occurrences, list_sort(list_distinct(list(source))) AS sources,
+       count(DISTINCT token) AS variants
+FROM occ WHERE token_key <> '' GROUP BY token_key
+"""
+
+_PHONES = """
+SELECT 'F' AS source, phone FROM social_profiles
+UNION ALL SELECT 'G', phone FROM place_listings
+UNION ALL SELECT 'W', phone FROM site_profiles
+"""
+
+PHONE_KEYS_SQL = f"""
+SELECT phone, regexp_replace(phone, '[^0-9]', '', 'g') AS phone_key
+FROM (SELECT DISTINCT phone FROM ({_PHONES}) WHERE phone IS NOT NULL)
+"""
+
+PHONE_FORMAT_PROFILE_SQL = f"""
+SELECT source, regexp_replace(phone, '[0-9]', '9', 'g') AS shape, count(*) AS rows FROM ({_PHONES}) GROUP BY ALL
+"""
+
+_LOCATIONS = """
+SELECT 'F' AS source, country_name AS country, region_name AS region FROM social_profiles
+UNION ALL SELECT 'G', country_name, region_name FROM place_listings
+UNION ALL SELECT 'W', main_country, main_region FROM site_profiles
+"""
+
+LOCATION_KEYS_SQL = f"""
+SELECT country, region, {_JTRIM.format(x='lower(country)')} AS location_key
+FROM (SELECT DISTINCT country, region FROM ({_LOCATIONS}) WHERE country IS NOT NULL AND region IS NOT NULL)
+"""
+
+COUNTRY_REGION_PAIRS_SQL = f"""
+SELECT {_JTRIM.format(x='lower(country)')} AS country_key, {_JTRIM.format(x='lower(region)')} AS region_key,
+       count(*) FILTER (WHERE source = 'F') AS f_rows,
+       count(*) FILTER (WHERE source = 'G') AS g_rows,
+       count(*) FILTER (WHERE source = 'W') AS w_rows
+FROM ({_LOCATIONS}) WHERE country IS NOT NULL AND region IS NOT NULL GROUP BY ALL
+"""
+
+
+def _repeats_sql(source: str, table: str) -> str:
+    return f"""
+SELECT '{source}' AS source, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       count(*) FILTER (WHERE n > 1) AS repeated_groups, CAST(coalesce(sum(n) - count(*), 0) AS BIGINT) AS extra_copies
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL)
+"""
+
+
+DUPLICATE_FEED_ROWS_SQL = " UNION ALL ".join(
+    _repeats_sql(s, t) for s, t in (("F", "social_profiles"), ("G", "place_listings"), ("W", "site_profiles"))
+)
+
+DISTINCT_PLACES_ROWS_SQL = "SELECT DISTINCT * FROM place_listings"

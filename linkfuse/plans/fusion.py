@@ -8,6 +8,8 @@ DataFrames, so the same plans run on feeds read from CSV or built by a stream.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -394,3 +396,59 @@ def phone_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = golden.select("domain", phone_key("phone").alias("phone_key"))
     edges_src = keyed.where(F.length("phone_key") >= 7).select("domain", "phone_key")
     return connected_components(golden.select("domain"), edges_src, "domain", "phone_key")
+
+
+# --- reference SQL (DuckDB, over views named like the feed tables) -------------
+
+# Resolved entities, written relationally: joins, unnested candidates, GROUP BY votes.
+ENTITY_RESOLUTION_SQL = (Path(__file__).parent / "entity_resolution.sql").read_text()
+
+GOLDEN_RECORDS_SQL = f"""
+SELECT domain, category, country, region, phone, name, score FROM ({ENTITY_RESOLUTION_SQL})
+ORDER BY score DESC, domain, category, country, region, phone, name
+"""
+
+BEST_NAME_SQL = f"SELECT domain, name, sources FROM ({ENTITY_RESOLUTION_SQL})"
+
+MERGE_NAME_SQL = f"SELECT domain, name, name_defined, name_similarity FROM ({ENTITY_RESOLUTION_SQL})"
+
+MERGE_CATEGORY_SQL = (
+    f"SELECT domain, category, category_defined, category_similarity FROM ({ENTITY_RESOLUTION_SQL})"
+)
+
+MERGE_PHONE_SQL = f"SELECT domain, phone, phone_defined, phone_similarity FROM ({ENTITY_RESOLUTION_SQL})"
+
+MERGE_LOCATION_SQL = (
+    f"SELECT domain, country, region, location_defined, location_similarity FROM ({ENTITY_RESOLUTION_SQL})"
+)
+
+SCORE_BREAKDOWN_SQL = f"""
+SELECT domain, sources, name_defined, name_similarity, category_defined, category_similarity,
+       phone_defined, phone_similarity, location_defined, location_similarity, score
+FROM ({ENTITY_RESOLUTION_SQL})
+"""
+
+ENTITY_PRESENCE_SQL = f"""
+SELECT has_f, has_g, has_w, count(*) AS entities FROM ({ENTITY_RESOLUTION_SQL}) GROUP BY ALL
+"""
+
+SINGLE_SOURCE_SQL = f"""
+SELECT CASE WHEN has_f THEN 'F' WHEN has_g THEN 'G' ELSE 'W' END AS source, domain, name, score
+FROM ({ENTITY_RESOLUTION_SQL}) WHERE sources = 1
+"""
+
+SCORE_DISTRIBUTION_SQL = f"SELECT score, count(*) AS companies FROM ({ENTITY_RESOLUTION_SQL}) GROUP BY score"
+
+GOLDEN_SUMMARY_BY_COUNTRY_SQL = f"""
+SELECT country, count(*) AS companies, avg(score) AS mean_score, max(score) AS max_score,
+       count(*) FILTER (WHERE phone <> '') AS with_phone
+FROM ({ENTITY_RESOLUTION_SQL}) GROUP BY country
+"""
+
+TOP_COMPANIES_PER_COUNTRY_SQL = f"""
+SELECT country, rank, domain, name, phone, category, region, score FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY country
+                   ORDER BY score DESC, domain, category, region, phone, name) AS INTEGER) AS rank
+    FROM ({ENTITY_RESOLUTION_SQL}) WHERE country <> ''
+) WHERE rank <= 10
+"""

@@ -67,3 +67,46 @@ def update_volume_by_hour_batch(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy("source", "window_start")
         .agg(F.count_distinct("update_id").alias("updates"))
     )
+
+
+# --- reference SQL (DuckDB, over a view named feed_updates) --------------------
+
+_VALID_DOMAIN = (
+    "(domain IS NOT NULL AND regexp_full_match(domain, '"
+    r"(?:(?:(?:xn--|_)[a-z0-9-]{0,61}[a-z0-9]|[a-z0-9](?:[a-z0-9-]{0,60}[a-z0-9])?)\.)*(?:xn--)?(?:[a-z0-9][a-z0-9-]{0,60}|[a-z0-9-]{1,30}\.[a-z]{2,})"
+    "'))"
+)
+
+CURRENT_STATE_SQL = f"""
+SELECT source, domain, name, category, phone, country, region, observed_at, update_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, domain ORDER BY observed_at DESC, update_id DESC) AS rn
+    FROM (SELECT DISTINCT * FROM feed_updates WHERE {_VALID_DOMAIN})
+) WHERE rn = 1 AND action <> 'delete'
+"""
+
+UPDATE_LATENESS_SQL = """
+SELECT source, CAST(timezone('UTC', observed_at) AS DATE) AS day,
+       count(DISTINCT update_id) AS updates,
+       count(DISTINCT update_id) FILTER (WHERE epoch_us(received_at) - epoch_us(observed_at) > 3600000000)
+           AS late_updates,
+       max(epoch_us(received_at) - epoch_us(observed_at)) / 1000000.0 AS max_delay_seconds
+FROM feed_updates GROUP BY ALL
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT update_id, any_value(source) AS source, count(*) AS copies
+FROM feed_updates GROUP BY update_id HAVING count(*) >= 2
+"""
+
+MOST_EDITED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY updates DESC, source, domain) AS INTEGER) AS rank, source, domain, updates
+FROM (SELECT source, domain, count(DISTINCT update_id) AS updates FROM feed_updates
+      WHERE {_VALID_DOMAIN} GROUP BY source, domain)
+QUALIFY rank <= 50
+"""
+
+HOURLY_VOLUME_SQL = """
+SELECT source, make_timestamp(epoch_us(observed_at) - epoch_us(observed_at) % 3600000000) AS window_start,
+       count(DISTINCT update_id) AS updates
+FROM feed_updates GROUP BY ALL
+"""
