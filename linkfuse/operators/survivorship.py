@@ -23,6 +23,8 @@ projections so that no key expression is re-evaluated inside a lambda.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,19 +119,13 @@ def _first_present_reversed(values: str, order: tuple[str, ...]) -> Column:
     return F.try_element_at(F.filter(zipped, lambda z: z.value.isNotNull()), F.lit(1))
 
 
-def _with_votes(df: DataFrame, prefix: str, values: str, keys: str, sources: Column, pick: str) -> DataFrame:
-    """Add ``{prefix}_similarity`` and ``{prefix}_agreed`` (struct(value, source) or null).
+def _agreed(values: str, keys: str, sources: Column, winner: str, pick: str) -> Column:
+    """``struct(value, source)`` picked from the agreeing group, or null without agreement.
 
-    ``pick`` is ``longest`` (longest value, earliest on ties) or ``first``.
+    ``pick`` is ``longest`` (longest value in code points, earliest on ties) or
+    ``first`` (earliest member).
     """
-    votes = f"_{prefix}_votes"
-    df = df.withColumn(votes, _votes(keys))
-    best = F.array_max(F.col(votes))
-    winner = F.try_element_at(F.col(keys), F.array_position(F.col(votes), best).cast("int"))
-    df = df.withColumn(
-        f"{prefix}_similarity", F.when(best >= 2, best).otherwise(F.lit(0)).cast("int")
-    ).withColumn(f"_{prefix}_winner", F.when(best >= 2, winner))
-    win = F.col(f"_{prefix}_winner")
+    win = F.col(winner)
     members = F.filter(
         F.transform(
             F.col(values),
@@ -150,11 +146,7 @@ def _with_votes(df: DataFrame, prefix: str, values: str, keys: str, sources: Col
             first,
             lambda acc, m: F.when(F.length(m.value) > F.length(acc.value), m).otherwise(acc),
         )
-    df = df.withColumn(
-        f"{prefix}_agreed",
-        F.when(win.isNotNull(), F.struct(agreed.value.alias("value"), agreed.source.alias("source"))),
-    )
-    return df.drop(votes, f"_{prefix}_winner")
+    return F.when(win.isNotNull(), F.struct(agreed.value.alias("value"), agreed.source.alias("source")))
 
 
 def resolve_entities(
@@ -162,25 +154,43 @@ def resolve_entities(
 ) -> DataFrame:
     """Resolve all four attributes of every entity and keep the evidence.
 
-    Returns the entity's ``domain``, ``sources``, the candidate arrays and, per
-    attribute ``a``: ``a_defined``, ``a_similarity``, ``a_rule``, ``a_source``
-    and the resolved value (``name``, ``category``, ``phone``, ``country`` and
-    ``region``), plus ``score``.  ``strict_names`` drops empty name pieces;
-    ``strict_location`` makes pairs agree only when country and region agree.
+    Returns the entity's ``domain``, ``sources``, ``has_f/g/w``, the candidate
+    arrays and, per attribute ``a``: ``a_defined``, ``a_similarity``,
+    ``a_rule``, ``a_source`` and the resolved value (``name``, ``category``,
+    ``phone``, ``country`` and ``region``), plus ``score``.  ``strict_names``
+    drops empty name pieces; ``strict_location`` makes pairs agree only when
+    country and region agree.
+
+    The work is six projections, each computing one stage for all attributes:
+    keys; cleaned keys and defined counts; votes; winners; picks; choice.
     """
+    key = (strict_names, strict_location, entities.sparkSession.sparkContext.applicationId)
+    stages, final = _resolution_columns(*key)
     df = entity_candidates(entities)
+    for stage in stages:
+        df = df.select("*", *stage)
+    return df.select(*final)
+
+
+@functools.lru_cache(maxsize=8)
+def _resolution_columns(strict_names: bool, strict_location: bool, application_id: str):
+    """The resolution's column expressions, built once per application and option set.
+
+    Building the higher-order expressions takes thousands of calls into the
+    JVM; the unresolved expressions are reusable, so each query only binds them.
+    """
 
     # Stage 1: comparison keys and category tokens.
-    loc_key = (
-        (lambda p: F.when(
-            (jtrim(F.lower(p.country)) != "") & (jtrim(F.lower(p.region)) != ""),
-            F.array(jtrim(F.lower(p.country)), jtrim(F.lower(p.region))),
-        ))
-        if strict_location
-        else (lambda p: F.array(location_key(p.country)))
-    )
-    df = df.select(
-        "*",
+    if strict_location:
+        def loc_key(p: Column) -> Column:
+            c, r = jtrim(F.lower(p.country)), jtrim(F.lower(p.region))
+            return F.when((c != "") & (r != ""), F.array(c, r))
+    else:
+        def loc_key(p: Column) -> Column:
+            return F.array(location_key(p.country))
+
+    stages = []
+    stages.append([
         F.transform("names", lambda n: name_key(n, drop_empty=strict_names)).alias("_name_keys_raw"),
         F.transform(
             "categories",
@@ -188,11 +198,15 @@ def resolve_entities(
         ).alias("_cat_tokens_nested"),
         F.transform("phones", lambda p: phone_key(p)).alias("_phone_keys_raw"),
         F.transform("locations", loc_key).alias("_loc_keys_raw"),
-    )
-    df = df.select(
-        "*",
+    ])
+
+    # Stage 2: voting keys (null where a candidate cannot vote) and defined counts.
+    stages.append([
         F.transform("_name_keys_raw", lambda k: F.when(F.size(k) > 0, k)).alias("_name_keys"),
         F.flatten("_cat_tokens_nested").alias("_cat_tokens"),
+        F.transform(
+            F.flatten("_cat_tokens_nested"), lambda t: F.when(category_key(t) != "", category_key(t))
+        ).alias("_cat_keys"),
         F.flatten(
             F.transform(
                 "_cat_tokens_nested",
@@ -201,37 +215,44 @@ def resolve_entities(
         ).alias("_cat_sources"),
         F.transform("_phone_keys_raw", lambda k: F.when(k != "", k)).alias("_phone_keys"),
         F.transform(
-            "_loc_keys_raw", lambda k: F.when(F.exists(k, lambda x: x.isNull() | (x == "")), F.lit(None)).otherwise(k)
+            "_loc_keys_raw",
+            lambda k: F.when(F.exists(k, lambda x: x.isNull() | (x == "")), F.lit(None)).otherwise(k),
         ).alias("_loc_keys"),
-    )
-    df = df.withColumn(
-        "_cat_keys", F.transform("_cat_tokens", lambda t: F.when(category_key(t) != "", category_key(t)))
-    )
-
-    # Stage 2: defined counts and votes.
-    df = df.select(
-        "*",
         _defined_strings("names").alias("name_defined"),
         _defined_strings("categories").alias("category_defined"),
         _defined_strings("phones").alias("phone_defined"),
         _defined_pairs("locations").alias("location_defined"),
-    )
-    df = _with_votes(df, "name", "names", "_name_keys", _codes(NAME_ORDER), "longest")
-    df = _with_votes(df, "category", "_cat_tokens", "_cat_keys", F.col("_cat_sources"), "longest")
-    df = _with_votes(df, "phone", "phones", "_phone_keys", _codes(PHONE_ORDER), "longest")
-    df = _with_votes(df, "location", "locations", "_loc_keys", _codes(LOCATION_ORDER), "first")
-
-    # Stage 3: choose.  Strings fall back to the first non-null candidate;
-    # locations use W, G, F for a single defined pair and F, G, W on conflict.
-    df = df.select(
-        "*",
+    ])
+
+    specs = {
+        # attribute: (values, keys, sources, pick)
+        "name": ("names", "_name_keys", _codes(NAME_ORDER), "longest"),
+        "category": ("_cat_tokens", "_cat_keys", F.col("_cat_sources"), "longest"),
+        "phone": ("phones", "_phone_keys", _codes(PHONE_ORDER), "longest"),
+        "location": ("locations", "_loc_keys", _codes(LOCATION_ORDER), "first"),
+    }
+
+    # Stage 3: votes per position, and the fallbacks in candidate and conflict order.
+    stages.append([
+        *[_votes(keys).alias(f"_{a}_votes") for a, (_, keys, _, _) in specs.items()],
         _first_present("names", _codes(NAME_ORDER)).alias("_name_first"),
         _first_present("categories", _codes(CATEGORY_ORDER)).alias("_category_first"),
         _first_present("phones", _codes(PHONE_ORDER)).alias("_phone_first"),
         _first_present("locations", _codes(LOCATION_ORDER)).alias("_location_first"),
         _first_present_reversed("locations", LOCATION_ORDER).alias("_location_conflict"),
-    )
-
+    ])
+
+    # Stage 4: the agreeing group's key (largest group, earliest first member) and size.
+    stage4 = []
+    for a, (_, keys, _, _) in specs.items():
+        votes = F.col(f"_{a}_votes")
+        best = F.array_max(votes)
+        winner = F.try_element_at(F.col(keys), F.array_position(votes, best).cast("int"))
+        stage4.append(F.when(best >= 2, best).otherwise(F.lit(0)).cast("int").alias(f"{a}_similarity"))
+        stage4.append(F.when(best >= 2, winner).alias(f"_{a}_winner"))
+    stages.append(stage4)
+
+    # Stage 5: picks from the agreeing groups, and the rule that applies.
     def rule(a: str) -> Column:
         return (
             F.when(F.col(f"{a}_similarity") >= 2, F.lit("agreement"))
@@ -240,24 +261,29 @@ def resolve_entities(
             .otherwise(F.lit("none"))
         )
 
-    out = df.select(
-        "*",
+    stages.append([
+        *[
+            _agreed(values, keys, sources, f"_{a}_winner", pick).alias(f"_{a}_agreed")
+            for a, (values, keys, sources, pick) in specs.items()
+        ],
         *[rule(a).alias(f"{a}_rule") for a in ATTRIBUTES],
-    )
+    ])
 
+    # Stage 6: choose.  Strings fall back to the first non-null candidate;
+    # locations use W, G, F for a single defined pair and F, G, W on conflict.
     def chosen(a: str) -> Column:
         r = F.col(f"{a}_rule")
         if a == "location":
             return (
-                F.when(r == "agreement", F.col("location_agreed"))
+                F.when(r == "agreement", F.col("_location_agreed"))
                 .when(r == "single", F.col("_location_first"))
                 .when(r == "conflict", F.col("_location_conflict"))
             )
-        return F.when(r == "agreement", F.col(f"{a}_agreed")).otherwise(F.col(f"_{a}_first"))
+        return F.when(r == "agreement", F.col(f"_{a}_agreed")).otherwise(F.col(f"_{a}_first"))
 
-    out = out.select("*", *[chosen(a).alias(f"_{a}_chosen") for a in ATTRIBUTES])
+    stages.append([chosen(a).alias(f"_{a}_chosen") for a in ATTRIBUTES])
     loc = F.col("_location_chosen.value")
-    out = out.select(
+    final = [
         "domain",
         "sources",
         "has_f",
@@ -277,14 +303,14 @@ def resolve_entities(
         F.coalesce(F.col("_phone_chosen.value"), F.lit("")).alias("phone"),
         F.coalesce(loc.country, F.lit("")).alias("country"),
         F.coalesce(loc.region, F.lit("")).alias("region"),
-        F.col("name_agreed").alias("_name_agreed"),
-        F.col("_name_keys"),
-        F.col("_cat_keys"),
-        F.col("_cat_sources"),
-        F.col("_phone_keys"),
-        F.col("_loc_keys"),
-    )
-    return out.withColumn("score", record_score())
+        "_name_keys",
+        "_cat_keys",
+        "_cat_sources",
+        "_phone_keys",
+        "_loc_keys",
+        record_score().alias("score"),
+    ]
+    return stages, final
 
 
 def record_score(source_weight: int = 10, defined_weight: int = 1, agreement_weight: int = 2) -> Column:
