@@ -28,7 +28,8 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
     ``stddev`` (sample) cover values that read as a decimal number.
     """
     cells = unpivot(df, columns)
-    number = F.when(F.col("value").rlike(NUMBER_PATTERN), F.trim(F.col("value")).cast("double"))
+    stripped = F.regexp_replace(F.col("value"), r"\A\s+|\s+\z", "")
+    number = F.when(F.col("value").rlike(NUMBER_PATTERN), stripped.try_cast("double"))
     return (
         cells.withColumn("number", number)
         .groupBy("column_name")

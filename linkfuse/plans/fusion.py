@@ -139,24 +139,33 @@ def entity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _merge_report(spark: SparkSession, data_dir: str, attribute: str, values: list[str]) -> DataFrame:
+    return _resolved(spark, data_dir).select(
+        "domain",
+        *values,
+        F.col(f"{attribute}_defined").alias("defined"),
+        F.col(f"{attribute}_similarity").alias("similarity"),
+    )
+
+
 def merge_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _resolved(spark, data_dir).select("domain", "name", "name_defined", "name_similarity")
+    """Each entity's resolved name with its defined and agreeing counts."""
+    return _merge_report(spark, data_dir, "name", ["name"])
 
 
 def merge_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _resolved(spark, data_dir).select(
-        "domain", "category", "category_defined", "category_similarity"
-    )
+    """Each entity's resolved category with its defined and agreeing counts."""
+    return _merge_report(spark, data_dir, "category", ["category"])
 
 
 def merge_phone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _resolved(spark, data_dir).select("domain", "phone", "phone_defined", "phone_similarity")
+    """Each entity's resolved phone with its defined and agreeing counts."""
+    return _merge_report(spark, data_dir, "phone", ["phone"])
 
 
 def merge_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _resolved(spark, data_dir).select(
-        "domain", "country", "region", "location_defined", "location_similarity"
-    )
+    """Each entity's resolved country and region with the location evidence."""
+    return _merge_report(spark, data_dir, "location", ["country", "region"])
 
 
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,18 +419,24 @@ ORDER BY score DESC, domain, category, country, region, phone, name
 
 BEST_NAME_SQL = f"SELECT domain, name, sources FROM ({ENTITY_RESOLUTION_SQL})"
 
-MERGE_NAME_SQL = f"SELECT domain, name, name_defined, name_similarity FROM ({ENTITY_RESOLUTION_SQL})"
-
-MERGE_CATEGORY_SQL = (
-    f"SELECT domain, category, category_defined, category_similarity FROM ({ENTITY_RESOLUTION_SQL})"
+MERGE_NAME_SQL = (
+    f"SELECT domain, name, name_defined AS defined, name_similarity AS similarity FROM ({ENTITY_RESOLUTION_SQL})"
 )
 
-MERGE_PHONE_SQL = f"SELECT domain, phone, phone_defined, phone_similarity FROM ({ENTITY_RESOLUTION_SQL})"
+MERGE_CATEGORY_SQL = f"""
+SELECT domain, category, category_defined AS defined, category_similarity AS similarity
+FROM ({ENTITY_RESOLUTION_SQL})
+"""
 
-MERGE_LOCATION_SQL = (
-    f"SELECT domain, country, region, location_defined, location_similarity FROM ({ENTITY_RESOLUTION_SQL})"
+MERGE_PHONE_SQL = (
+    f"SELECT domain, phone, phone_defined AS defined, phone_similarity AS similarity FROM ({ENTITY_RESOLUTION_SQL})"
 )
 
+MERGE_LOCATION_SQL = f"""
+SELECT domain, country, region, location_defined AS defined, location_similarity AS similarity
+FROM ({ENTITY_RESOLUTION_SQL})
+"""
+
 SCORE_BREAKDOWN_SQL = f"""
 SELECT domain, sources, name_defined, name_similarity, category_defined, category_similarity,
        phone_defined, phone_similarity, location_defined, location_similarity, score
