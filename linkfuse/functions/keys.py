@@ -28,9 +28,13 @@ def _col(c: str | Column) -> Column:
 
 
 def is_valid_domain(c: str | Column) -> Column:
-    """True when the key is non-null and fully matches the domain grammar."""
+    """True when the key is non-null and fully matches the domain grammar.
+
+    Written as ``IS NOT NULL AND RLIKE`` (false, never null, for a null key) so
+    that Catalyst pushes ``IsNotNull`` into the Parquet scan.
+    """
     c = _col(c)
-    return F.coalesce(c.rlike(_DOMAIN_ANCHORED), F.lit(False))
+    return c.isNotNull() & c.rlike(_DOMAIN_ANCHORED)
 
 
 def jtrim(c: str | Column) -> Column:

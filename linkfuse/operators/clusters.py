@@ -8,11 +8,15 @@ Each round, every key takes the smallest label among its nodes and every node
 the smallest label among its keys (both grouped ``min`` aggregates, partial on
 the map side, so a key shared by a third of all nodes is pre-aggregated).  The
 loop stops when no label changes; the driver only receives one count per
-round.  Lineage is cut with a reliable checkpoint every few rounds.
+round.  Labels only decrease, so the loop ends after at most the component
+diameter plus one rounds; there is no round cap that could stop it early.
+Lineage is cut with a reliable checkpoint every few rounds.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +28,6 @@ def connected_components(
     memberships: DataFrame,
     node: str,
     key: str,
-    max_rounds: int = 100,
     checkpoint_every: int = 3,
 ) -> DataFrame:
     """``node, cluster, size`` for every distinct node.
@@ -38,7 +41,8 @@ def connected_components(
     labels = cut_lineage(
         nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n"))
     )
-    for round_no in range(1, max_rounds + 1):
+    previous = None
+    for round_no in itertools.count(1):
         key_label = memb.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         node_best = memb.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("best"))
         updated = labels.join(node_best, "n", "left").select(
@@ -50,6 +54,9 @@ def connected_components(
         else:
             updated = updated.persist()
         changed = updated.where(F.col("changed")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("n", "label")
         if changed == 0:
             break

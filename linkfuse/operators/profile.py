@@ -77,3 +77,29 @@ def row_repeats(df: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_copies") > 1, 1)).alias("repeated_groups"),
         F.coalesce(F.sum("_copies") - F.count(F.lit(1)), F.lit(0)).cast("long").alias("extra_copies"),
     )
+
+
+def profile_table(df: DataFrame, preview_rows: int = 20) -> dict[str, DataFrame]:
+    """A table's profile as DataFrames, each one Spark job when collected.
+
+    ``describe``: Spark's count, mean, stddev, min and max of every column;
+    ``distinct``: exact distinct non-null values per column, one row with a
+    column ``unq(<column>)`` each; ``count``: total rows; ``preview``: any
+    ``preview_rows`` rows.
+
+    The distinct counts come from the unpivoted profile (one shuffle keyed by
+    column and value) rather than one distinct aggregate per column, which
+    Spark would plan as an ``Expand`` copying every row once per column.
+    """
+    per_column = profile_columns(df).select("column_name", "distinct_values")
+    distinct = (
+        per_column.groupBy()
+        .pivot("column_name", list(df.columns))
+        .agg(F.first("distinct_values"))
+    )
+    return {
+        "describe": df.describe(*df.columns),
+        "distinct": distinct.select(*[F.col(f"`{c}`").alias(f"unq({c})") for c in df.columns]),
+        "count": df.agg(F.count(F.lit(1)).alias("count")),
+        "preview": preview(df, preview_rows),
+    }

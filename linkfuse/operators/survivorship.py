@@ -321,6 +321,19 @@ def record_score(source_weight: int = 10, defined_weight: int = 1, agreement_wei
     return total.cast("int")
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str | Column]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``.
+
+    The condition is evaluated inside a one-element generator placed after the
+    resolution.  A plain filter on a resolved column would be pushed below the
+    resolution's projections, and Catalyst would inline the whole vote
+    expression tree into it and evaluate it twice; column pruning still works
+    through the generator.
+    """
+    packed = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])
+    return df.select(F.explode(F.filter(F.array(packed), lambda _: condition)).alias("_row")).select("_row.*")
+
+
 def golden_records(resolved: DataFrame) -> DataFrame:
     """The seven-column golden record of each resolved entity; no value is null."""
     return resolved.select("domain", "category", "country", "region", "phone", "name", "score")

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from linkfuse.plans.fusion import _write_and_reread, fuse_feeds
 from linkfuse.session import work_dir
-from linkfuse.sources.feed_files import header_check, ingest_files, short_records
+from linkfuse.sources.feed_files import (
+    bind_by_header,
+    header_check,
+    ingest_files,
+    parsed_records,
+    short_records,
+)
 from linkfuse.sources.feeds import FEEDS
 
 
@@ -51,9 +57,21 @@ def fuse_files(files: DataFrame) -> DataFrame:
 
 
 def fuse_companies_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole fusion job run from the raw CSV files, written as a CSV folder."""
-    files = read_feed_files(spark, data_dir)
-    return _write_and_reread(spark, fuse_files(files), "fuse_companies_from_files")
+    """The whole fusion job run from the raw CSV files, written as a CSV folder.
+
+    Every file is tokenized once into a parsed-records table in the shared work
+    folder; the three feeds bind from that table by header name, so the fusion
+    plan, which reads each feed in several branches, never re-runs the parser.
+    """
+    root = work_dir(spark, "fuse_companies_from_files")
+    parsed_path = f"{root}/parsed_records"
+    parsed_records(read_feed_files(spark, data_dir)).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    feeds = [
+        bind_by_header(parsed.where(F.col("source") == spec.code), spec).drop("file_id")
+        for spec in FEEDS
+    ]
+    return _write_and_reread(spark, fuse_feeds(*feeds), "fuse_companies_from_files")
 
 
 def ingest_files_original_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from linkfuse.operators.survivorship import (
     golden_records,
     rank_golden,
     resolve_entities,
+    rows_where,
 )
 from linkfuse.session import work_dir
 from linkfuse.sources.feeds import (
@@ -197,11 +198,15 @@ def shared_domain_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_companies_per_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` best-scored golden records of each non-empty country.
 
-    A window ranks within each country; the partial ``max``-free top-k keeps
-    only ``k`` rows per country after the rank, and countries are many, so no
-    single task holds more than one country's records.
+    A rank filter over a window per country plans as a partial
+    ``WindowGroupLimit`` before the shuffle, so even a country holding a third
+    of all records moves only ``k`` rows per task.
     """
-    golden = _golden(spark, data_dir).where(F.col("country") != "")
+    golden = rows_where(
+        _golden(spark, data_dir),
+        F.col("country") != "",
+        ["country", "domain", "name", "phone", "category", "region", "score"],
+    )
     order = Window.partitionBy("country").orderBy(
         F.col("score").desc(), "domain", "category", "region", "phone", "name"
     )
@@ -213,42 +218,49 @@ def top_companies_per_country(spark: SparkSession, data_dir: str, k: int = 10) -
 
 
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entity attributes where several sources give a value but none agree."""
+    """Entity attributes where several sources give a value but none agree.
+
+    One pass: each entity yields a struct per attribute and only conflicting
+    ones are exploded into rows.
+    """
     r = _resolved(spark, data_dir)
 
     def pair_text(p):
         return F.concat(p.country, F.lit(" / "), p.region)
 
-    rows = []
-    for a, values, defined in (
-        ("name", F.filter("names", lambda v: v.isNotNull() & (v != "")), None),
-        ("category", F.filter("categories", lambda v: v.isNotNull() & (v != "")), None),
-        ("phone", F.filter("phones", lambda v: v.isNotNull() & (v != "")), None),
-        (
-            "location",
-            F.transform(
-                F.filter("locations", lambda p: p.isNotNull() & (p.country != "") & (p.region != "")),
-                pair_text,
-            ),
-            None,
+    def defined_strings(c: str):
+        return F.filter(c, lambda v: v.isNotNull() & (v != ""))
+
+    candidates = {
+        "name": defined_strings("names"),
+        "category": defined_strings("categories"),
+        "phone": defined_strings("phones"),
+        "location": F.transform(
+            F.filter("locations", lambda p: p.isNotNull() & (p.country != "") & (p.region != "")),
+            pair_text,
         ),
-    ):
-        chosen = (
-            F.concat(F.col("country"), F.lit(" / "), F.col("region")) if a == "location" else F.col(a)
-        )
-        rows.append(
-            r.where((F.col(f"{a}_defined") >= 2) & (F.col(f"{a}_similarity") == 0)).select(
-                "domain",
+    }
+    chosen = {
+        "name": F.col("name"),
+        "category": F.col("category"),
+        "phone": F.col("phone"),
+        "location": F.concat(F.col("country"), F.lit(" / "), F.col("region")),
+    }
+    per_attribute = F.array(
+        *[
+            F.struct(
                 F.lit(a).alias("attribute"),
                 F.col(f"{a}_defined").alias("defined"),
-                values.alias("candidates"),
-                chosen.alias("chosen"),
+                candidates[a].alias("candidates"),
+                chosen[a].alias("chosen"),
+                ((F.col(f"{a}_defined") >= 2) & (F.col(f"{a}_similarity") == 0)).alias("conflict"),
             )
-        )
-    out = rows[0]
-    for x in rows[1:]:
-        out = out.unionByName(x)
-    return out
+            for a in ATTRIBUTES
+        ]
+    )
+    return r.select(
+        "domain", F.explode(F.filter(per_attribute, lambda x: x.conflict)).alias("c")
+    ).select("domain", "c.attribute", "c.defined", "c.candidates", "c.chosen")
 
 
 def attribute_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,25 +374,24 @@ def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_key_name_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entities whose names agree only because every word was stripped away."""
+    """Entities whose names agree only because every word was stripped away.
+
+    The agreeing name group's key is the set holding only the empty piece,
+    as for wholly non-Latin or empty names.
+    """
     r = _resolved(spark, data_dir)
-    win = F.array(F.lit(""))
-    return r.where(
-        (F.col("name_similarity") >= 2)
-        & F.exists(
-            F.col("_name_keys"),
-            lambda k: k == win,
-        )
-        & (F.size(F.filter(F.col("_name_keys"), lambda k: k == win)) == F.col("name_similarity"))
-    ).select(
-        "domain",
-        F.filter(
-            F.transform(F.arrays_zip(F.col("names").alias("n"), F.col("_name_keys").alias("k")),
-                        lambda z: F.when(z.k == win, z.n)),
-            lambda x: x.isNotNull(),
-        ).alias("names"),
-        "name",
+    empty = F.array(F.lit(""))
+    agreeing_empty = (F.col("name_similarity") >= 2) & (
+        F.size(F.filter("_name_keys", lambda k: k == empty)) == F.col("name_similarity")
+    )
+    names = F.filter(
+        F.transform(
+            F.arrays_zip(F.col("names").alias("n"), F.col("_name_keys").alias("k")),
+            lambda z: F.when(z.k == empty, z.n),
+        ),
+        lambda x: x.isNotNull(),
     )
+    return rows_where(r, agreeing_empty, ["domain", names.alias("names"), "name"])
 
 
 def name_variants_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
