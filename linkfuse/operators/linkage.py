@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from linkfuse.operators.validate import valid_rows
 from linkfuse.sources.feeds import PLACES, SOCIAL, WEBSITE
 
+# Fields of a source record inside an entity, and their Spark type.
 ATTRIBUTE_FIELDS = ("name", "category", "phone", "country", "region")
-RECORD_TYPE = "struct<name:string,category:string,phone:string,country:string,region:string>"
+RECORD_TYPE = "struct<" + ",".join(f"{f}:string" for f in ATTRIBUTE_FIELDS) + ">"
 
 
 def website_name(legal_name: Column, site_name: Column) -> Column:

@@ -75,7 +75,10 @@ def parse_bodies(body: pd.Series, sep: pd.Series) -> pd.DataFrame:
 
 def separator_of(source: Column) -> Column:
     """The field separator of a file from its source code."""
-    return F.when(source == "W", F.lit(";")).otherwise(F.lit(","))
+    out = None
+    for code, sep in SEPARATORS.items():
+        out = F.when(source == code, F.lit(sep)) if out is None else out.when(source == code, F.lit(sep))
+    return out
 
 
 def parsed_records(files: DataFrame) -> DataFrame:
@@ -135,9 +138,7 @@ def short_records(files: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> Column:
     """The first line of each body split on its separator, names unquoted."""
     first_line = F.regexp_replace(F.substring_index(F.col("body"), "\n", 1), r"\r\z", "")
-    parts = F.when(
-        F.col("source") == "W", F.split(first_line, ";", -1)
-    ).otherwise(F.split(first_line, ",", -1))
+    parts = F.split(first_line, F.concat(F.lit(r"\Q"), separator_of(F.col("source")), F.lit(r"\E")), -1)
     return F.transform(parts, lambda n: F.regexp_replace(n, r'\A"(.*)"\z', "$1"))
 
 
