@@ -344,6 +344,22 @@ def single_source_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select(source.alias("source"), "domain", "name", "score")
 
 
+def source_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resolved country: golden records, how many each source backs, and single-source ones.
+
+    Shows where a feed is thin (enrichment targets) and how much of a country
+    rests on one source only.  One grouped aggregate over the resolved entities.
+    """
+    r = _resolved(spark, data_dir)
+    return r.groupBy("country").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.count(F.when(F.col("has_f"), 1)).alias("with_f"),
+        F.count(F.when(F.col("has_g"), 1)).alias("with_g"),
+        F.count(F.when(F.col("has_w"), 1)).alias("with_w"),
+        F.count(F.when(F.col("sources") == 1, 1)).alias("single_source"),
+    )
+
+
 def golden_summary_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden records by resolved country: count, mean and best score, phones known."""
     return _golden(spark, data_dir).groupBy("country").agg(
@@ -471,6 +487,15 @@ SELECT country, count(*) AS companies, avg(score) AS mean_score, max(score) AS m
 FROM ({ENTITY_RESOLUTION_SQL}) GROUP BY country
 """
 
+SOURCE_COVERAGE_BY_COUNTRY_SQL = f"""
+SELECT country, count(*) AS companies,
+       count(*) FILTER (WHERE has_f) AS with_f,
+       count(*) FILTER (WHERE has_g) AS with_g,
+       count(*) FILTER (WHERE has_w) AS with_w,
+       count(*) FILTER (WHERE sources = 1) AS single_source
+FROM ({ENTITY_RESOLUTION_SQL}) GROUP BY country
+"""
+
 TOP_COMPANIES_PER_COUNTRY_SQL = f"""
 SELECT country, rank, domain, name, phone, category, region, score FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY country

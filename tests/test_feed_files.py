@@ -124,3 +124,31 @@ def test_places_columns_in_declared_order(spark):
     df = ingest_files(files(spark), "G")
     assert df.columns == list(PLACES.columns) + ["file_id"]
     assert df.where(F.col("domain").isNotNull()).count() == 0
+
+
+def test_whole_job_csv_to_csv(spark, scratch):
+    from linkfuse.plans.fusion import run_fusion_job
+
+    base = scratch / "job"
+    for name in ("social", "places", "sites"):
+        (base / name).mkdir(parents=True)
+    social = {"domain": "a.com", "name": "Acme", "categories": "Bar|Cafe", "phone": "+1 555",
+              "country_name": "canada", "region_name": "on", "description": "long\ntext"}
+    places = {"domain": "a.com", "name": "Acme Ltd", "category": "cafe", "phone": "1555",
+              "country_name": "Canada", "region_name": "ON"}
+    sites = {"root_domain": "a.com", "legal_name": "", "site_name": "acme", "s_category": "bar",
+             "phone": "555", "main_country": "ca", "main_region": "on"}
+
+    def line(spec, values, sep):
+        return sep.join(f'"{values[c]}"' if c in values else "" for c in spec.columns)
+
+    (base / "social" / "part.csv").write_text(",".join(SOCIAL.columns) + "\n" + line(SOCIAL, social, ",") + "\n")
+    (base / "places" / "part.csv").write_text(",".join(PLACES.columns) + "\n" + line(PLACES, places, ",") + "\n")
+    (base / "sites" / "part.csv").write_text(";".join(WEBSITE.columns) + "\n" + line(WEBSITE, sites, ";") + "\n")
+    out = str(base / "golden")
+    run_fusion_job(spark, str(base / "social"), str(base / "places"), str(base / "sites"), out, input_format="csv")
+    rows = read_golden_csv(spark, out).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    # Three sources (30), names agree 3/3 (9), categories, phones and countries 3/2 (7 each).
+    assert (r["domain"], r["name"], r["category"], r["phone"], r["score"]) == ("a.com", "Acme Ltd", "Bar", "+1 555", 60)
