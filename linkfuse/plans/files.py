@@ -17,27 +17,43 @@ from linkfuse.sources.feed_files import (
     ingest_files,
     parsed_records,
     short_records,
+    short_records_of,
 )
-from linkfuse.sources.feeds import FEEDS
+from linkfuse.sources.feeds import FEEDS, FEEDS_BY_CODE
 
 
 def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/feed_files.parquet")
 
 
+def ingest_source_files(spark: SparkSession, files: DataFrame, source: str, root: str) -> DataFrame:
+    """Parse one source's files, write its rows and its quarantine list under ``root``.
+
+    The files are tokenized once into ``root/parsed``; the feed rows bound by
+    header name go to ``root/rows`` and the records with fewer fields than
+    their header to ``root/short_records``.  Returns the feed rows.
+    """
+    parsed_path = f"{root}/parsed"
+    parsed_records(files.where(F.col("source") == source)).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    short_records_of(parsed).write.parquet(f"{root}/short_records")
+    bind_by_header(parsed, FEEDS_BY_CODE[source]).write.parquet(f"{root}/rows")
+    return spark.read.parquet(f"{root}/rows")
+
+
 def ingest_social_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Social-page files parsed into the declared schema, bound by header name."""
-    return ingest_files(read_feed_files(spark, data_dir), "F")
+    return ingest_source_files(spark, read_feed_files(spark, data_dir), "F", work_dir(spark, "ingest_social"))
 
 
 def ingest_places_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map-listing files parsed into the declared schema, bound by header name."""
-    return ingest_files(read_feed_files(spark, data_dir), "G")
+    return ingest_source_files(spark, read_feed_files(spark, data_dir), "G", work_dir(spark, "ingest_places"))
 
 
 def ingest_website_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Website files parsed into the declared schema, bound by header name."""
-    return ingest_files(read_feed_files(spark, data_dir), "W")
+    return ingest_source_files(spark, read_feed_files(spark, data_dir), "W", work_dir(spark, "ingest_website"))
 
 
 def feed_file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

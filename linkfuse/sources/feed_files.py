@@ -126,7 +126,11 @@ def ingest_files(files: DataFrame, source: str) -> DataFrame:
 
 def short_records(files: DataFrame) -> DataFrame:
     """Records carrying fewer fields than their file's header."""
-    recs = parsed_records(files)
+    return short_records_of(parsed_records(files))
+
+
+def short_records_of(recs: DataFrame) -> DataFrame:
+    """Quarantine list from parsed records: ``file_id, record_no, fields, expected``."""
     return recs.where(F.size("fields") < F.size("header")).select(
         "file_id",
         "record_no",

@@ -167,3 +167,15 @@ def test_fuse_files_stream_matches_batch(spark, scratch):
     expected = fuse_files(spark.createDataFrame(bodies, FILE_SCHEMA))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert got.where(F.col("domain") == "p.com").count() == 2
+
+
+def test_batch_upserts_into_state_table_keep_deletes(spark, scratch):
+    from linkfuse.plans.updates import upsert_observations
+
+    root = str(scratch / f"table-{uuid.uuid4().hex}")
+    rows = sorted(UPDATES, key=lambda r: r[5])
+    first, second = rows[:8], rows[8:]
+    upsert_observations(spark, root, spark.createDataFrame(first, SCHEMA), 0)
+    live = upsert_observations(spark, root, spark.createDataFrame(second, SCHEMA), 1)
+    assert state_map(live) == EXPECTED_STATE
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, apply_updates(updates_df(spark)).collect()))
