@@ -35,6 +35,7 @@ from linkfuse.sources.feeds import (
     WEBSITE,
     read_feed_csv,
     read_feed_table,
+    publish_csv,
     read_golden_csv,
     write_csv_folder,
 )
@@ -69,12 +70,15 @@ def run_fusion_job(
     output_path: str,
     input_format: str = "parquet",
     **csv_options: str,
-) -> None:
-    """The whole job: read three feed locations, fuse, write one CSV folder.
+) -> str:
+    """The whole job: read three feed locations, fuse, publish one CSV folder.
 
     ``input_format`` is ``parquet`` or ``csv`` (the feeds' delivery options:
-    multi-line social pages, semicolon-separated websites).  The output folder
-    is replaced; a rerun after a stop writes the same complete output again.
+    multi-line social pages, semicolon-separated websites).  The ranked rows go
+    to a fresh CSV folder under ``output_path`` that replaces the earlier one
+    as the current output (``linkfuse.sources.feeds.current_csv``); nothing is
+    deleted, and a rerun after a stop publishes the same complete output.
+    Returns the published folder.
     """
     if input_format == "csv":
         feeds = [
@@ -86,7 +90,7 @@ def run_fusion_job(
             read_feed_table(spark, p, spec)
             for p, spec in ((social_path, SOCIAL), (places_path, PLACES), (website_path, WEBSITE))
         ]
-    write_csv_folder(fuse_feeds(*feeds), output_path)
+    return publish_csv(fuse_feeds(*feeds), output_path)
 
 
 def _write_and_reread(spark: SparkSession, ranked: DataFrame, name: str) -> DataFrame:

@@ -117,17 +117,17 @@ def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 
 def write_csv_folder(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace ``path`` with a CSV folder (header, values written exactly).
+    """Write ``df`` as a new CSV folder at ``path`` (header, values written exactly).
 
     Spark's CSV writer trims values by default; both trims are turned off so the
     output text is the source text.  Each part file carries its own header.  The
-    write goes through Spark's commit protocol, so a rerun after a stop leaves
-    one complete output with a ``_SUCCESS`` marker.  ``single_file`` coalesces
-    to one part file, for small outputs only.
+    folder must not exist: nothing is ever overwritten.  The write goes through
+    Spark's commit protocol, so a complete folder has a ``_SUCCESS`` marker.
+    ``single_file`` coalesces to one part file, for small outputs only.
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -136,6 +136,36 @@ def write_csv_folder(df: DataFrame, path: str, single_file: bool = False) -> Non
     )
 
 
+def publish_csv(df: DataFrame, output: str) -> str:
+    """Publish ``df`` as the current CSV folder of ``output``; returns the folder.
+
+    Each run writes a fresh folder under ``output`` and then appends it to the
+    output's commit log, so the new folder replaces the earlier one for every
+    reader (``current_csv``) without deleting anything.  A run stopped before
+    its commit leaves the previous folder current; rerunning publishes a
+    complete, identical folder.
+    """
+    from linkfuse.streaming import snapshot
+
+    spark = df.sparkSession
+    previous = snapshot.committed_version(spark, output)
+    version = 0 if previous is None else previous + 1
+    path = snapshot.fresh_folder(output, f"version-{version}")
+    write_csv_folder(df, path)
+    snapshot.commit(spark, output, version, path)
+    return path
+
+
+def current_csv(spark: SparkSession, output: str) -> str:
+    """The folder currently published under ``output`` by ``publish_csv``."""
+    from linkfuse.streaming import snapshot
+
+    found = snapshot.committed(spark, output)
+    if found is None:
+        raise FileNotFoundError(f"nothing published under {output}")
+    return found[1]
+
+
 def read_golden_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a golden-record CSV folder written by ``write_csv_folder``.
 

@@ -3,9 +3,10 @@
 Feed files (rows of ``file_id, source, file_name, received_at, body``) land
 as Parquet files in a folder.  Each micro-batch parses its files by their
 source's header and separator and appends the records to the three feed
-tables, once per file: a batch's output goes to its own ``batch=<id>`` folder
-(rewritten if the batch is redone after a stop), and files already logged by
-an earlier batch are skipped.
+tables, once per file: a batch writes fresh folders and commits one per table
+and batch (``linkfuse.streaming.snapshot``), a batch redone after a stop commits
+an identical copy of which readers take one, and files already logged by an
+earlier batch are skipped.
 """
 
 from __future__ import annotations
@@ -46,18 +47,22 @@ def read_file_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     return reader.parquet(landing)
 
 
-def _batch_folder(root: str, name: str, batch_id: int) -> str:
-    return f"{root}/{name}/batch={batch_id}"
+def _append_batch(spark: SparkSession, root: str, name: str, batch_id: int, rows: DataFrame) -> None:
+    """Write one batch of an appended table to a fresh folder and commit it."""
+    table = f"{root}/{name}"
+    path = snapshot.fresh_folder(table, f"batch-{batch_id}")
+    rows.write.parquet(path)
+    snapshot.commit(spark, table, batch_id, path)
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of one appended table (empty if none)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{root}/{name}").drop("batch")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def read_table(
+    spark: SparkSession, root: str, name: str, schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """All committed batches of one appended table (below batch ``before``; empty if none)."""
+    paths = snapshot.committed_paths(spark, f"{root}/{name}", before)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def feed_table_schema(code: str) -> T.StructType:
@@ -74,7 +79,7 @@ def ingest_batch(spark: SparkSession, tables_root: str, files: DataFrame, batch_
     touched = []
     for spec in FEEDS:
         rows = ingest_files(fresh, spec.code).persist()
-        rows.write.mode("overwrite").parquet(_batch_folder(tables_root, spec.table, batch_id))
+        _append_batch(spark, tables_root, spec.table, batch_id, rows)
         counts.append(rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("records")))
         touched.append(rows.select(F.col(spec.key).alias("domain")))
         rows.unpersist()
@@ -82,20 +87,14 @@ def ingest_batch(spark: SparkSession, tables_root: str, files: DataFrame, batch_
     log = fresh.select("file_id", "source").join(per_file, "file_id", "left").select(
         "file_id", "source", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")
     )
-    log.write.mode("overwrite").parquet(_batch_folder(tables_root, "file_log", batch_id))
+    _append_batch(spark, tables_root, "file_log", batch_id, log)
     fresh.unpersist()
     out = touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct()
     return out
 
 
 def _logged_before(spark: SparkSession, tables_root: str, batch_id: int) -> DataFrame:
-    try:
-        log = spark.read.parquet(f"{tables_root}/file_log")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return spark.createDataFrame([], FILE_LOG_SCHEMA)
-        raise
-    return log.where(F.col("batch") < batch_id).select("file_id", "source", "records")
+    return read_table(spark, tables_root, "file_log", FILE_LOG_SCHEMA, before=batch_id)
 
 
 def read_feed_tables(spark: SparkSession, tables_root: str) -> dict[str, DataFrame]:

@@ -1,63 +1,94 @@
-"""Versioned snapshot tables: upserts by key from a streaming ``foreachBatch``.
+"""Versioned tables published by jobs: write once, commit, read the latest.
 
 Without a table format offering ``MERGE``, an upsert writes a new version of
 the table: the previous committed version minus the changed keys, plus the
-changed rows.  Version ``n`` is written by micro-batch ``n`` and then recorded
-in a small commit log; readers take the highest committed version.  A batch
-re-run after a failure rewrites its own version from the same base, so the
-result is exactly-once.  Only the changed keys travel through the anti join;
-the base version is read once per batch.
+changed rows.  Every write goes to a fresh folder and is then recorded in an
+append-only commit log (one small JSON file per commit); readers take the
+highest committed version.  Nothing is ever overwritten or deleted: a batch
+redone after a failure writes a fresh folder from the same base version and
+commits it again, and readers pick one of the identical commits.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
+_COMMIT_SCHEMA = "version LONG, path STRING"
+
+
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER" in text
 
 
 def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema("version LONG").json(f"{root}/{_COMMITS}")
-    except Exception as exc:  # no version committed yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        return spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{_COMMITS}")
+    except Exception as exc:  # nothing committed yet
+        if _missing(exc):
             return None
         raise
 
 
-def committed_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The highest committed version (below ``before`` if given), or None."""
+def commit(spark: SparkSession, root: str, version: int, path: str) -> None:
+    """Record ``path`` as the content of ``version`` (an appended one-line file)."""
+    spark.createDataFrame([(version, path)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+        f"{root}/{_COMMITS}"
+    )
+
+
+def committed(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """``(version, path)`` of the highest committed version (below ``before``), or None."""
     log = _commit_log(spark, root)
     if log is None:
         return None
     if before is not None:
         log = log.where(F.col("version") < before)
-    row = log.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    row = log.orderBy(F.col("version").desc(), F.col("path").desc()).first()
+    return None if row is None else (int(row["version"]), row["path"])
 
 
-def read_version(spark: SparkSession, root: str, version: int, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{root}/v={version}")
+def committed_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    found = committed(spark, root, before)
+    return None if found is None else found[0]
+
+
+def committed_paths(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """One committed folder per version, for tables appended batch by batch."""
+    log = _commit_log(spark, root)
+    if log is None:
+        return []
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    rows = log.groupBy("version").agg(F.max("path").alias("path")).orderBy("version").collect()
+    return [r["path"] for r in rows]
+
+
+def fresh_folder(root: str, label: str) -> str:
+    return f"{root}/{label}-{uuid.uuid4().hex}"
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The latest committed version of the table (empty if none)."""
-    v = committed_version(spark, root)
-    if v is None:
+    found = committed(spark, root)
+    if found is None:
         return spark.createDataFrame([], schema)
-    return read_version(spark, root, v, schema)
+    return spark.read.schema(schema).parquet(found[1])
 
 
 def stage_batch(spark: SparkSession, root: str, batch_id: int, rows: DataFrame, name: str = "changes") -> DataFrame:
-    """Write a micro-batch's rows to ``root/_<name>/batch=<id>`` and read them back.
+    """Write a micro-batch's rows to a fresh folder under ``root/_<name>`` and read them back.
 
     The staged copy is a durable change log and a clean lineage cut: later
     steps of the batch read files instead of re-running the streaming plan.
     """
-    path = f"{root}/_{name}/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(path)
+    path = fresh_folder(f"{root}/_{name}", f"batch-{batch_id}")
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -69,20 +100,21 @@ def upsert(
     removed_keys: DataFrame,
     keys: list[str],
     schema: T.StructType,
-) -> None:
-    """Write version ``batch_id``: base minus ``removed_keys`` plus ``changed``.
+) -> str:
+    """Commit version ``batch_id``: base minus ``removed_keys`` plus ``changed``.
 
     ``removed_keys`` holds every key touched by the batch (upserted or
     deleted); ``changed`` holds the rows that now exist for those keys.
+    Returns the folder of the new version.
     """
-    base_version = committed_version(spark, root, before=batch_id)
+    base = committed(spark, root, before=batch_id)
     new_rows = changed.select(*[f.name for f in schema.fields])
-    if base_version is None:
+    if base is None:
         merged = new_rows
     else:
-        base = read_version(spark, root, base_version, schema)
-        merged = base.join(removed_keys.select(*keys).distinct(), keys, "left_anti").unionByName(new_rows)
-    merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], "version LONG").coalesce(1).write.mode("append").json(
-        f"{root}/{_COMMITS}"
-    )
+        previous = spark.read.schema(schema).parquet(base[1])
+        merged = previous.join(removed_keys.select(*keys).distinct(), keys, "left_anti").unionByName(new_rows)
+    path = fresh_folder(root, f"version-{batch_id}")
+    merged.write.parquet(path)
+    commit(spark, root, batch_id, path)
+    return path

@@ -16,6 +16,8 @@ from linkfuse.sources.feeds import (
     PLACES,
     SOCIAL,
     WEBSITE,
+    current_csv,
+    publish_csv,
     read_feed_csv,
     read_golden_csv,
     write_csv_folder,
@@ -91,11 +93,15 @@ def test_golden_csv_round_trip(spark, scratch):
     rows = [("a.com", " Cafe ", "", "on", "+1", 'Quote "Q", Co\nline', 40), ("b.com", "", "", "", "", "", 10)]
     df = spark.createDataFrame(rows, "domain string, category string, country string, region string, "
                                      "phone string, name string, score int")
-    path = str(scratch / "golden")
-    write_csv_folder(df, path)
-    write_csv_folder(df, path)  # a rerun replaces the earlier output
-    back = sorted(map(tuple, read_golden_csv(spark, path).collect()))
+    output = str(scratch / "golden")
+    first = publish_csv(df, output)
+    second = publish_csv(df, output)  # a rerun replaces the earlier output
+    assert current_csv(spark, output) == second != first
+    back = sorted(map(tuple, read_golden_csv(spark, current_csv(spark, output)).collect()))
     assert back == sorted(rows)
+    path = str(scratch / "golden_plain")
+    write_csv_folder(df, path)
+    assert sorted(map(tuple, read_golden_csv(spark, path).collect())) == sorted(rows)
 
 
 def test_feed_csv_binds_reordered_columns(spark, scratch):
@@ -146,8 +152,10 @@ def test_whole_job_csv_to_csv(spark, scratch):
     (base / "places" / "part.csv").write_text(",".join(PLACES.columns) + "\n" + line(PLACES, places, ",") + "\n")
     (base / "sites" / "part.csv").write_text(";".join(WEBSITE.columns) + "\n" + line(WEBSITE, sites, ";") + "\n")
     out = str(base / "golden")
-    run_fusion_job(spark, str(base / "social"), str(base / "places"), str(base / "sites"), out, input_format="csv")
-    rows = read_golden_csv(spark, out).collect()
+    published = run_fusion_job(
+        spark, str(base / "social"), str(base / "places"), str(base / "sites"), out, input_format="csv"
+    )
+    rows = read_golden_csv(spark, published).collect()
     assert len(rows) == 1
     r = rows[0]
     # Three sources (30), names agree 3/3 (9), categories, phones and countries 3/2 (7 each).
