@@ -136,6 +136,12 @@ loc_pick AS (
     FROM picked JOIN loc ON picked.eid = loc.eid AND picked.ord = loc.pos
     WHERE picked.attr = 'location'
 ),
+defined_lists AS (
+    SELECT eid,
+           list(val ORDER BY pos) FILTER (WHERE attr = 'name' AND val <> '') AS defined_names,
+           list(val ORDER BY pos) FILTER (WHERE attr = 'phone' AND val <> '') AS defined_phones
+    FROM cand GROUP BY eid
+),
 resolved AS (
     SELECT
         ent.eid,
@@ -162,7 +168,9 @@ resolved AS (
              WHEN ls.defined > 1 THEN ls.last_region
              ELSE '' END AS region,
         CAST(coalesce(ls.defined, 0) AS INTEGER) AS location_defined,
-        CAST(coalesce(lw.cnt, 0) AS INTEGER) AS location_similarity
+        CAST(coalesce(lw.cnt, 0) AS INTEGER) AS location_similarity,
+        coalesce(dl.defined_names, []::VARCHAR[]) AS defined_names,
+        coalesce(dl.defined_phones, []::VARCHAR[]) AS defined_phones
     FROM ent
     LEFT JOIN str_stats ns ON ns.eid = ent.eid AND ns.attr = 'name'
     LEFT JOIN winner nw ON nw.eid = ent.eid AND nw.attr = 'name'
@@ -176,6 +184,7 @@ resolved AS (
     LEFT JOIN loc_stats ls ON ls.eid = ent.eid
     LEFT JOIN winner lw ON lw.eid = ent.eid AND lw.attr = 'location'
     LEFT JOIN loc_pick lp ON lp.eid = ent.eid
+    LEFT JOIN defined_lists dl ON dl.eid = ent.eid
 )
 SELECT *,
        CAST(10 * sources + name_defined + 2 * name_similarity + category_defined + 2 * category_similarity

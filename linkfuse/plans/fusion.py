@@ -348,6 +348,33 @@ def single_source_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select(source.alias("source"), "domain", "name", "score")
 
 
+def entity_split_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked entities that may join two different companies under one domain.
+
+    An entity backed by several sources whose names and phones both conflict
+    (each defined by at least two sources, with no agreement) is a likely false
+    link, such as two businesses sharing a site-builder domain; stewards review
+    these before trusting the golden record.
+    """
+    r = _resolved(spark, data_dir)
+    suspicious = (
+        (F.col("sources") >= 2)
+        & (F.col("name_defined") >= 2) & (F.col("name_similarity") == 0)
+        & (F.col("phone_defined") >= 2) & (F.col("phone_similarity") == 0)
+    )
+    return rows_where(
+        r,
+        suspicious,
+        [
+            "domain",
+            F.col("sources").cast("int").alias("sources"),
+            F.filter("names", lambda v: v.isNotNull() & (v != "")).alias("names"),
+            F.filter("phones", lambda v: v.isNotNull() & (v != "")).alias("phones"),
+            "score",
+        ],
+    )
+
+
 def source_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per resolved country: golden records, how many each source backs, and single-source ones.
 
@@ -500,6 +527,12 @@ SELECT country, count(*) AS companies,
 FROM ({ENTITY_RESOLUTION_SQL}) GROUP BY country
 """
 
+ENTITY_SPLIT_CANDIDATES_SQL = f"""
+SELECT domain, sources, defined_names AS names, defined_phones AS phones, score
+FROM ({ENTITY_RESOLUTION_SQL})
+WHERE sources >= 2 AND name_defined >= 2 AND name_similarity = 0 AND phone_defined >= 2 AND phone_similarity = 0
+"""
+
 TOP_COMPANIES_PER_COUNTRY_SQL = f"""
 SELECT country, rank, domain, name, phone, category, region, score FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY country

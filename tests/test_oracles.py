@@ -22,6 +22,7 @@ CASES = [
     ("golden_summary_by_country", fusion.golden_summary_by_country, fusion.GOLDEN_SUMMARY_BY_COUNTRY_SQL, False),
     ("top_companies_per_country", fusion.top_companies_per_country, fusion.TOP_COMPANIES_PER_COUNTRY_SQL, False),
     ("source_coverage_by_country", fusion.source_coverage_by_country, fusion.SOURCE_COVERAGE_BY_COUNTRY_SQL, False),
+    ("entity_split_candidates", fusion.entity_split_candidates, fusion.ENTITY_SPLIT_CANDIDATES_SQL, False),
     ("valid_social_rows", feeds.valid_social_rows, feeds.VALID_SOCIAL_ROWS_SQL, False),
     ("valid_places_rows", feeds.valid_places_rows, feeds.VALID_PLACES_ROWS_SQL, False),
     ("valid_website_rows", feeds.valid_website_rows, feeds.VALID_WEBSITE_ROWS_SQL, False),
