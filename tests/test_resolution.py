@@ -37,7 +37,7 @@ def resolve(spark, rows, **opts):
     return {r["domain"]: r for r in resolve_entities(entities(spark, rows), **opts).collect()}
 
 
-# The reference's test companies: two companies seen by up to three sources.
+# Two example companies, each seen by up to three sources.
 MALL = "Malls & Shopping Centers"
 ELEC = "Electric Supplies & Power Generation"
 CHURCH = "Churches & Religious Organizations"
@@ -50,7 +50,7 @@ G2 = rec(name="Abundant Life Church", category=CHURCH, phone="+14032461804", cou
 W2 = rec(name="abundant life church", category=CHURCH, phone="14032461804", country="canada", region="alberta")
 
 
-def test_reference_scores_and_values(spark):
+def test_example_companies_scores_and_values(spark):
     rows = [
         ("f1", F1, None, None),
         ("f1g1", F1, G1, None),
