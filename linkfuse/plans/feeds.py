@@ -355,16 +355,30 @@ UNION ALL SELECT CASE WHEN legal_name IS NOT NULL AND legal_name <> '' THEN lega
 FROM site_profiles
 """
 
-COMPANY_NAME_KEYS_SQL = f"""
-SELECT name, list_sort(list_distinct(list_filter(
+# DuckDB form of the name key: pieces at single spaces, ASCII word characters,
+# lower case, stop words dropped, as a sorted set.
+_NAME_KEY = """list_sort(list_distinct(list_filter(
     list_transform(
-        CASE WHEN name = '' THEN [''] WHEN rtrim(name, ' ') = '' THEN []::VARCHAR[]
-             ELSE string_split(rtrim(name, ' '), ' ') END,
-        lambda x: lower(regexp_replace(x, '[^A-Za-z0-9_]', '', 'g'))),
-    lambda x: x NOT IN ('ltd', 'limited', 'and', 'inc', 'incorporation', 'company', 'co', 'gmbh')))) AS name_key
+        CASE WHEN {x} = '' THEN [''] WHEN rtrim({x}, ' ') = '' THEN []::VARCHAR[]
+             ELSE string_split(rtrim({x}, ' '), ' ') END,
+        lambda p: lower(regexp_replace(p, '[^A-Za-z0-9_]', '', 'g'))),
+    lambda p: p NOT IN ('ltd', 'limited', 'and', 'inc', 'incorporation', 'company', 'co', 'gmbh'))))"""
+
+COMPANY_NAME_KEYS_SQL = f"""
+SELECT name, {_NAME_KEY.format(x="name")} AS name_key
 FROM (SELECT DISTINCT name FROM ({_NAMES}) WHERE name IS NOT NULL)
 """
 
+PLATFORM_DOMAINS_SQL = f"""
+WITH keyed AS (
+    SELECT domain, CASE WHEN name IS NULL THEN NULL ELSE {_NAME_KEY.format(x="name")} END AS k
+    FROM ({PLACES_SHARED_DOMAIN_ROWS_SQL})
+)
+SELECT domain, count(*) AS rows, count(DISTINCT k) FILTER (WHERE len(k) > 0) AS distinct_names
+FROM keyed GROUP BY domain
+HAVING count(DISTINCT k) FILTER (WHERE len(k) > 0) >= 3
+"""
+
 _CATEGORIES = """
 SELECT 'F' AS source, categories AS category FROM social_profiles
 UNION ALL SELECT 'G', category FROM place_listings

@@ -33,6 +33,7 @@ CASES = [
     ("places_shared_domain_rows", feeds.places_shared_domain_rows, feeds.PLACES_SHARED_DOMAIN_ROWS_SQL, False),
     ("feed_key_uniqueness", feeds.feed_key_uniqueness, feeds.FEED_KEY_UNIQUENESS_SQL, False),
     ("company_name_keys", feeds.company_name_keys, feeds.COMPANY_NAME_KEYS_SQL, False),
+    ("platform_domains", feeds.platform_domains, feeds.PLATFORM_DOMAINS_SQL, False),
     ("category_key_tokens", feeds.category_key_tokens, feeds.CATEGORY_KEY_TOKENS_SQL, False),
     ("category_vocabulary", feeds.category_vocabulary, feeds.CATEGORY_VOCABULARY_SQL, False),
     ("phone_keys", feeds.phone_keys, feeds.PHONE_KEYS_SQL, False),
