@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from linkfuse.operators.linkage import keyed_records, link_records
 from linkfuse.operators.survivorship import golden_records, resolve_entities
-from linkfuse.sources.feed_files import ingest_files
+from linkfuse.sources.feed_files import bind_by_header, parsed_records
 from linkfuse.sources.feeds import FEEDS, GOLDEN_SCHEMA
 from linkfuse.streaming import snapshot
 
@@ -71,26 +71,27 @@ def feed_table_schema(code: str) -> T.StructType:
 
 
 def ingest_batch(spark: SparkSession, tables_root: str, files: DataFrame, batch_id: int) -> DataFrame:
-    """Parse one batch of files and append its records; returns the new records' domains."""
+    """Parse one batch of files and append its records; returns the new records' domains.
+
+    The batch's new files are tokenized once into a staged table; each feed
+    binds its rows from it by header name.
+    """
     logged = _logged_before(spark, tables_root, batch_id)
     staged = snapshot.stage_batch(spark, tables_root, batch_id, files, name="files")
-    fresh = staged.join(logged.select("file_id"), "file_id", "left_anti").persist()
+    fresh = staged.join(logged.select("file_id"), "file_id", "left_anti")
+    parsed = snapshot.stage_batch(spark, tables_root, batch_id, parsed_records(fresh), name="parsed")
     counts = []
     touched = []
     for spec in FEEDS:
-        rows = ingest_files(fresh, spec.code).persist()
+        rows = bind_by_header(parsed.where(F.col("source") == spec.code), spec)
         _append_batch(spark, tables_root, spec.table, batch_id, rows)
-        counts.append(rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("records")))
         touched.append(rows.select(F.col(spec.key).alias("domain")))
-        rows.unpersist()
-    per_file = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    log = fresh.select("file_id", "source").join(per_file, "file_id", "left").select(
+    counts = parsed.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
+    log = fresh.select("file_id", "source").join(counts, "file_id", "left").select(
         "file_id", "source", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")
     )
     _append_batch(spark, tables_root, "file_log", batch_id, log)
-    fresh.unpersist()
-    out = touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct()
-    return out
+    return touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct()
 
 
 def _logged_before(spark: SparkSession, tables_root: str, batch_id: int) -> DataFrame:
