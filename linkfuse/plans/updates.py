@@ -117,7 +117,8 @@ _VALID_DOMAIN = (
 )
 
 CURRENT_STATE_SQL = f"""
-SELECT source, domain, name, category, phone, country, region, observed_at, update_id FROM (
+SELECT source, domain, name, category, phone, country, region,
+       timezone('UTC', observed_at) AS observed_at, update_id FROM (
     SELECT *, row_number() OVER (PARTITION BY source, domain ORDER BY observed_at DESC, update_id DESC) AS rn
     FROM (SELECT DISTINCT * FROM feed_updates WHERE {_VALID_DOMAIN})
 ) WHERE rn = 1 AND action <> 'delete'
