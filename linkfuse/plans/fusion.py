@@ -28,7 +28,7 @@ from linkfuse.operators.survivorship import (
     resolve_entities,
     rows_where,
 )
-from linkfuse.session import work_dir
+from linkfuse.session import cut_lineage, work_dir
 from linkfuse.sources.feeds import (
     PLACES,
     SOCIAL,
@@ -456,13 +456,16 @@ def name_variants_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phone_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of golden-record domains connected by a shared phone number."""
+    """Clusters of golden-record domains connected by a shared phone number.
+
+    Golden records are fused once and cut from their lineage (a reliable
+    checkpoint); nodes and phone memberships both read that copy.
+    """
     from linkfuse.operators.clusters import connected_components
 
-    golden = _golden(spark, data_dir)
-    keyed = golden.select("domain", phone_key("phone").alias("phone_key"))
-    edges_src = keyed.where(F.length("phone_key") >= 7).select("domain", "phone_key")
-    return connected_components(golden.select("domain"), edges_src, "domain", "phone_key")
+    keyed = cut_lineage(_golden(spark, data_dir).select("domain", phone_key("phone").alias("phone_key")))
+    links = keyed.where(F.length("phone_key") >= 7)
+    return connected_components(keyed.select("domain"), links, "domain", "phone_key")
 
 
 # --- reference SQL (DuckDB, over views named like the feed tables) -------------
