@@ -32,13 +32,15 @@ def split_by_key_frequency(df: DataFrame, key: str) -> tuple[DataFrame, DataFram
     """Split rows into those whose key occurs once and those whose key repeats.
 
     Exact repeat rows make their key repeated; both halves keep every row.  The
-    unique keys drive a left-semi and a left-anti join: AQE broadcasts the key
-    side when it is small at run time and otherwise splits skewed partitions of
-    the row side, which it cannot do for a window partitioned by the key.
+    repeated keys (usually far fewer than the unique ones) drive a left-anti and
+    a left-semi join: AQE broadcasts that key set when its measured size is
+    small, so the rows are not shuffled at all, and otherwise splits skewed
+    partitions of the row side, which it cannot do for a window partitioned by
+    the key.
     """
-    once = key_frequency(df, key, "n").where(F.col("n") == 1).select(key)
-    unique_rows = df.join(once, key, "left_semi")
-    shared_rows = df.join(once, key, "left_anti")
+    repeated = key_frequency(df, key, "n").where(F.col("n") > 1).select(key)
+    unique_rows = df.join(repeated, key, "left_anti")
+    shared_rows = df.join(repeated, key, "left_semi")
     return unique_rows, shared_rows
 
 
