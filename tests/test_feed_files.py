@@ -160,3 +160,23 @@ def test_whole_job_csv_to_csv(spark, scratch):
     r = rows[0]
     # Three sources (30), names agree 3/3 (9), categories, phones and countries 3/2 (7 each).
     assert (r["domain"], r["name"], r["category"], r["phone"], r["score"]) == ("a.com", "Acme Ltd", "Bar", "+1 555", 60)
+
+
+def test_original_options_reader(spark, scratch):
+    from linkfuse.plans.files import ingest_files_original_options
+
+    data_dir = scratch / "original"
+    files(spark).write.parquet(str(data_dir / "feed_files.parquet"))
+    got = ingest_files_original_options(spark, str(data_dir)).collect()
+    assert {r["source"] for r in got} == {"F", "G", "W"}
+    by_source = {}
+    for r in got:
+        by_source.setdefault(r["source"], []).append(r)
+    records = {r["record"]["domain"]: r["record"] for r in by_source["F"]}
+    # With backslash as the only escape, \" reads as a quote but a doubled
+    # quote followed by a comma splits the field.
+    assert records["quote.com"]["description"] == 'He said "hi"'
+    assert records["doubled.com"]["description"] != 'a "b", c'
+    assert records["acme.com"]["description"] == "two\nlines, with comma"
+    w = by_source["W"][0]["record"]
+    assert (w["root_domain"], w["legal_name"]) == ("acme.com", "Acme Ltd")
