@@ -96,7 +96,8 @@ def ingest_files_original_options(spark: SparkSession, data_dir: str) -> DataFra
     The bodies are landed as files (one folder per source and file id, one
     distributed write), then each source's folder is read the way the feeds
     were first read: a header, backslash as the only quote escape, multi-line
-    records for social pages only and ``;`` for websites.  That reader binds
+    records for social pages only and ``;`` for websites (so a map listing
+    whose text holds a newline splits into broken rows).  That reader binds
     columns by position to the first file's header, so reordered files
     misbind; ``ingest_*_files`` bind by name instead.  Returns ``source``,
     ``file_id`` and the record as a map from declared column to value.
@@ -105,9 +106,11 @@ def ingest_files_original_options(spark: SparkSession, data_dir: str) -> DataFra
     files = read_feed_files(spark, data_dir)
     files.select("source", "file_id", "body").write.partitionBy("source", "file_id").text(landing)
     parts = []
+    # Reader options of the first delivery: multi-line social pages, semicolon websites.
+    first_delivery_options = {"F": {"multiLine": "true"}, "G": {}, "W": {"sep": ";"}}
     for spec in FEEDS:
         reader = spark.read.option("header", "true").option("basePath", landing)
-        for key, value in spec.csv_options:
+        for key, value in first_delivery_options[spec.code].items():
             reader = reader.option(key, value)
         path = f"{landing}/source={spec.code}"
         try:

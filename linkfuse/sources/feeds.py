@@ -53,7 +53,8 @@ PLACES = FeedSpec(
         "phone_country_code", "raw_address", "raw_phone", "region_code", "region_name",
         "text", "zip_code", "domain",
     ),
-    csv_options=(),
+    # Review texts hold newlines inside quoted fields.
+    csv_options=(("multiLine", "true"),),
 )
 
 # Declared columns of the website feed (W), in declared order.
