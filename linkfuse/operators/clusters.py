@@ -1,66 +1,69 @@
-"""Connected components of nodes linked through shared keys.
+"""Connected components of linked nodes, at any depth.
 
-Nodes sharing a key value (say, a phone number) are linked; components follow
-links to any depth.  No pair list is ever built: a key group of ``n`` nodes is
-represented by its ``n`` memberships, and labels flow node -> key -> node.
-
-Each round, every key takes the smallest label among its nodes and every node
-the smallest label among its keys (both grouped ``min`` aggregates, partial on
-the map side, so a key shared by a third of all nodes is pre-aggregated).  The
-loop stops when no label changes; the driver only receives one count per
-round.  Labels only decrease, so the loop ends after at most the component
-diameter plus one rounds; there is no round cap that could stop it early.
-Lineage is cut with a reliable checkpoint every few rounds.
+Every node points at a node of its component that is no larger than itself.
+Each round lets a node, and the node it points at, take the smallest
+grand-parent seen over its links, then shortens the path by one jump.  Paths
+therefore halve while trees merge, and a chain of ``n`` nodes needs about
+``log n`` rounds.  A round ends in a grouped ``min``, which is partial on the
+map side, and its joins read stored tables, so Spark can split a node that a
+large share of all links meet in.  The driver receives one flag per round.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkfuse.session import cut_lineage
+from linkfuse.session import stored
 
 
-def connected_components(
-    nodes: DataFrame,
-    memberships: DataFrame,
-    node: str,
-    key: str,
-    checkpoint_every: int = 3,
-) -> DataFrame:
-    """``node, cluster, size`` for every distinct node.
+def link_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links``, a table of two columns.
 
-    ``cluster`` is the smallest node (binary order) of the component and
-    ``size`` the number of nodes in it; an unlinked node is its own cluster of
-    size 1.  ``memberships`` holds ``(node, key)`` pairs.
+    ``component`` is the smallest node reachable.  Rows with a null on either
+    side are no links; a node linked only to itself is its own component.
     """
-    memb = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
-    memb = cut_lineage(memb)
-    labels = cut_lineage(
-        nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n"))
+    a, b = links.columns
+    both = links.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna()
+    both = stored(both.union(both.select("v", "u")).distinct(), "links")
+    parents = stored(
+        both.groupBy("u").agg(F.min("v").alias("p")).select("u", F.least("u", "p").alias("p")), "parents"
     )
-    previous = None
-    for round_no in itertools.count(1):
-        key_label = memb.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        node_best = memb.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("best"))
-        updated = labels.join(node_best, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"),
-            (F.col("best") < F.col("label")).alias("changed"),
+    while True:
+        up = parents.select(F.col("u").alias("p"), F.col("p").alias("g"))
+        jumped = parents.join(up, "p").select("u", "p", "g")
+        seen = both.join(jumped.select(F.col("u").alias("v"), "g"), "v").groupBy("u").agg(F.min("g").alias("best"))
+        moves = jumped.join(seen, "u").select(
+            F.explode(
+                F.array(
+                    F.struct(F.col("u"), F.least("best", "g").alias("p"), F.col("p").alias("was")),
+                    F.struct(F.col("p").alias("u"), F.col("best").alias("p"), F.lit(None).alias("was")),
+                )
+            ).alias("m")
         )
-        if round_no % checkpoint_every == 0:
-            updated = cut_lineage(updated)
-        else:
-            updated = updated.persist()
-        changed = updated.where(F.col("changed")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("n", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("cluster"), F.col("size").cast("long")
+        after = moves.groupBy("m.u").agg(F.min("m.p").alias("p"), F.min("m.was").alias("was"))
+        after = stored(after.select("u", F.least("p", "was").alias("p"), (F.col("p") < F.col("was")).alias("moved")), "parents")
+        parents = after.select("u", "p")
+        if after.where("moved").isEmpty():
+            return parents.select(F.col("u").alias("node"), F.col("p").alias("component"))
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, node: str, key: str) -> DataFrame:
+    """``node, cluster, size`` for every distinct node, nodes being linked through shared keys.
+
+    ``memberships`` holds ``(node, key)`` pairs.  Each member of a key is linked
+    to the key's smallest member, never to all the others.  ``cluster`` is the
+    smallest node (binary order) of the component and ``size`` the number of
+    nodes in it; an unlinked node is its own cluster of size 1.
+    """
+    members = stored(memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).dropna().distinct(), "members")
+    first = members.groupBy("k").agg(F.min("n").alias("first"))
+    components = link_components(members.join(first, "k").select("n", "first"))
+    labels = stored(
+        nodes.select(F.col(node).alias("n")).distinct()
+        .join(components.withColumnRenamed("node", "n"), "n", "left")
+        .select("n", F.coalesce("component", "n").alias("cluster")),
+        "clusters",
     )
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster").select(F.col("n").alias(node), "cluster", "size")
