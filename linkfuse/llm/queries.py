@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfuse.llm import mixing, packing, quality, secrets, simhash
+from linkfuse.llm import (
+    embedding_links, licenses, mixing, packing, quality, secrets, simhash, token_counts, top_k, vectors,
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +59,51 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.transform(base, _place), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", _place), ",").alias("spans"),
     )
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license mentions of every document: family names with their places, all labels, and how sure they are."""
+    found = licenses.scan(documents(spark, data_dir), "doc_id", "text")
+    base = F.filter("detections", lambda d: d["rank"] == licenses.FAMILY)
+    standing = F.filter("detections", lambda d: (d["rank"] == licenses.FAMILY) | ~d["suppressed"])
+    certainty = F.array(*map(F.lit, licenses.CERTAINTY))
+    words = F.transform(base, lambda d: d["word"])
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        _joined_labels(base).alias("base_labels"), _joined_labels(standing).alias("labels"),
+        F.coalesce(F.array_max(F.transform(standing, lambda d: certainty[d["rank"]])), F.lit(0.0)).alias("score"),
+    )
+
+
+def _joined_labels(detections: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 4,096 tokens.
+
+    The tokenizer is the 32,000-piece model in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = token_counts.count_tokens(documents(spark, data_dir), "doc_id", "text", model)
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings that score highest with each fiftieth one, by inner product in steps of 1/256."""
+    whole = vectors.is_whole(F.col("embedding"))
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    rows = embeddings(spark, data_dir).select("vec_id", F.when(whole, steps).alias("steps"))
+    found = top_k.top_k(rows, "vec_id", "steps", F.col("vec_id") % 50 == 0, k=5)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links at a cosine of 0.93 or more within its label, and whether its group keeps it."""
+    found = embedding_links.near_duplicates(embeddings(spark, data_dir), "vec_id", "embedding", "label", least_cosine=0.93)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
