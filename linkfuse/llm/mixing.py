@@ -60,9 +60,9 @@ def source_rates(
     else:
         wanted = F.create_map(*(F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1]))))
         weighted = amounts.withColumn("weight", F.coalesce(wanted[F.coalesce("source", F.lit(""))], F.lit(0.0)))
-    total = weighted.agg(F.sum("amount").alias("all_text"), F.sum("weight").alias("all_weight"))
-    rate = F.try_divide(F.lit(size) * F.col("all_text") * F.col("weight"), F.col("all_weight") * F.col("amount"))
-    return weighted.join(total, F.lit(True)).select("source", "amount", F.coalesce(rate, F.lit(0.0)).alias("rate"))
+    text, weight = weighted.agg(F.sum("amount"), F.sum("weight")).first()
+    rate = size * (text or 0) / (weight or 1) * F.col("weight") / F.col("amount")
+    return weighted.select("source", "amount", rate.alias("rate"))
 
 
 def replicate(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfuse.llm import (
-    embedding_links, licenses, mixing, packing, quality, secrets, simhash, token_counts, top_k, vectors,
+    embedding_links, language_model, licenses, mixing, packing, quality, secrets, simhash, token_counts, top_k, vectors,
 )
 
 
@@ -107,3 +107,12 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its links at a cosine of 0.93 or more within its label, and whether its group keeps it."""
     found = embedding_links.near_duplicates(embeddings(spark, data_dir), "vec_id", "embedding", "label", least_cosine=0.93)
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document; a fifth of them, by a checksum of the id, are held out of the training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    found = language_model.score_documents(documents(spark, data_dir), "doc_id", "text", ~held_out)
+    return found.select(
+        F.col("id").alias("doc_id"), (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
