@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkfuse.llm.ranks import kth_largest, largest
 from linkfuse.session import stored
 
 #: Bound on the labelled rows that the target model and the cut are fitted on.
@@ -117,30 +118,6 @@ def gumbel(key: Column | str, seed: int) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def kth_largest(rows: DataFrame, column: str, k: int) -> float:
-    """The ``k``-th largest value of a column of doubles without nulls, for ``k`` from 1 to the row count.
-
-    Counts values in equal steps between two bounds and narrows the bounds to
-    the step that holds the answer, until few values or one are left there.
-    """
-    value = F.col(column)
-    low, high = rows.agg(F.min(value), F.max(value)).first()
-    while low < high:
-        step = (high - low) / 1024
-        place = F.least(F.floor((value - low) / step), F.lit(1023)) if step > 0 else F.lit(0)
-        inside = rows.where(value.between(low, high))
-        bins = inside.groupBy(place.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
-        for row in sorted(bins.collect(), key=lambda r: -r["bin"]):
-            if k <= row["n"]:
-                low, high = row["low"], row["high"]
-                break
-            k -= row["n"]
-        if row["n"] <= 1000:
-            values = [r[0] for r in rows.where(value.between(low, high)).select(value).collect()]
-            return sorted(values, reverse=True)[k - 1]
-    return low
-
-
 def _best_cut(weights: np.ndarray, good: np.ndarray) -> float:
     """The weight that separates good rows (above) from the others with the fewest errors.
 
@@ -167,7 +144,8 @@ class Resampler:
         known = labels.select(F.col(id_column).alias("labelled_id"), F.col(label_column).cast("int").alias("good")).dropna()
         held_out = (F.pmod(F.xxhash64("labelled_id"), F.lit(3)) == 0).alias("held_out")
         known = known.groupBy("labelled_id").agg(F.max("good").alias("good")).select("*", held_out)
-        known = stored(known.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(LABELLED_ROWS), "labelled")
+        known = stored(known.withColumn("draw", F.xxhash64("labelled_id").cast("double")), "labels")
+        known = stored(largest(known, "draw", LABELLED_ROWS).drop("draw"), "labelled")
         rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         rows = rows.join(F.broadcast(known), F.col("id") == F.col("labelled_id"), "left")  # bounded by LABELLED_ROWS
         self.ratios = fit_log_ratios(rows, "text", (F.col("good") == 1) & ~F.col("held_out"))

@@ -28,6 +28,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkfuse.llm.ranks import largest
+from linkfuse.session import stored
+
 #: Pre-tokens in the broadcast table, and in a task's report.
 TABLE_SIZE = 1 << 16
 REPORT_SIZE = 1 << 13
@@ -112,8 +115,8 @@ def frequent_lengths(docs: DataFrame, text_column: str, model: bytes) -> dict[st
 
     texts = docs.select(F.col(text_column).alias("text")).dropna()
     reports = texts.mapInArrow(report, "token string, n long").where(F.length("token") <= 64)
-    top = reports.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(TABLE_SIZE)
-    tokens = [row["token"] for row in top.collect()]
+    sums = stored(reports.groupBy("token").agg(F.sum("n").cast("double").alias("n")), "reports")
+    tokens = [row["token"] for row in largest(sums, "n", TABLE_SIZE).collect()]
     return dict(zip(tokens, Lengths(model).measure(tokens)))
 
 

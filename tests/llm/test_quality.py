@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from linkfuse.llm import quality
+from linkfuse.llm import quality, ranks
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,8 @@ def test_kth_largest(spark):
     rows = spark.createDataFrame([(float(v),) for v in values], "v double")
     ordered = sorted(values, reverse=True)
     for k in (1, 2, 1200, 2500, 4999, 5000):
-        assert quality.kth_largest(rows, "v", k) == ordered[k - 1]
+        assert ranks.kth_largest(rows, "v", k) == ordered[k - 1]
+        assert ranks.largest(rows, "v", k).count() == (sum(v > ordered[k] for v in ordered) if k < 5000 else 5000)
 
 
 def test_gumbel_noise_has_its_mean_and_spread(spark):
