@@ -93,45 +93,29 @@ def fuse_companies_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_files_original_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the files with Spark's CSV reader and the feeds' original options.
 
-    The bodies are landed as files (one folder per source and file id, one
-    distributed write), then each source's folder is read the way the feeds
-    were first read: a header, backslash as the only quote escape, multi-line
-    records for social pages only and ``;`` for websites (so a map listing
-    whose text holds a newline splits into broken rows).  That reader binds
-    columns by position to the first file's header, so reordered files
-    misbind; ``ingest_*_files`` bind by name instead.  Returns ``source``,
-    ``file_id`` and the record as a map from declared column to value.
+    Those are backslash as the only quote escape, multi-line records for social
+    pages only and ``;`` for websites, so a map listing whose text holds a
+    newline falls apart.  Bodies are landed without their headers, one folder
+    for each source and header, and each folder is read under its own header.
+    Returns ``source`` and the record as a map from declared column to value.
     """
     landing = work_dir(spark, "feed_file_landing")
-    files = read_feed_files(spark, data_dir)
-    files.select("source", "file_id", "body").write.partitionBy("source", "file_id").text(landing)
-    parts = []
+    header = F.regexp_replace(F.substring_index("body", "\n", 1), r"\r\z", "")
+    files = read_feed_files(spark, data_dir).select(
+        "source", header.alias("header"), F.sha2(header, 256).alias("layout"),
+        F.regexp_replace("body", r"\A[^\n]*\n|\n\z", "").alias("body"),
+    )
+    layouts = files.select("source", "layout", "header").distinct().collect()  # column orders, not files
+    files.select("source", "layout", "body").write.partitionBy("source", "layout").text(landing)
     # Reader options of the first delivery: multi-line social pages, semicolon websites.
     first_delivery_options = {"F": {"multiLine": "true"}, "G": {}, "W": {"sep": ";"}}
-    for spec in FEEDS:
-        reader = spark.read.option("header", "true").option("basePath", landing)
-        for key, value in first_delivery_options[spec.code].items():
-            reader = reader.option(key, value)
-        path = f"{landing}/source={spec.code}"
-        try:
-            raw = reader.csv(path)
-        except Exception as exc:  # a source without any file has no folder
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            continue
-        present = [c for c in spec.columns if c in raw.columns]
-        bound = raw.select(
-            *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in spec.columns],
-            "file_id",
-        )
-        parts.append(
-            bound.select(
-                F.lit(spec.code).alias("source"),
-                F.col("file_id").cast("long").alias("file_id"),
-                F.create_map(*[x for c in spec.columns for x in (F.lit(c), F.col(c))]).alias("record"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    out = None
+    for row in sorted(layouts):
+        spec, options = FEEDS_BY_CODE[row["source"]], first_delivery_options[row["source"]]
+        names = [name.strip('"') for name in row["header"].split(options.get("sep", ","))]
+        schema = ", ".join(f"`{name}` string" for name in names)
+        raw = spark.read.options(**options).schema(schema).csv(f"{landing}/source={row['source']}/layout={row['layout']}")
+        cells = [x for c in spec.columns for x in (F.lit(c), F.col(c) if c in names else F.lit(None).cast("string"))]
+        part = raw.select(F.lit(spec.code).alias("source"), F.create_map(*cells).alias("record"))
+        out = part if out is None else out.unionByName(part)
+    return out if out is not None else spark.createDataFrame([], "source string, record map<string,string>")

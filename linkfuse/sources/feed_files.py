@@ -7,16 +7,15 @@ separators and newlines; inside them both ``\\"`` and ``""`` stand for a quote.
 
 Spark's CSV reader accepts only one quote-escape convention per read, and it
 binds every file of a read to one header by position.  So the only Python in
-this module is a tokenizer for one file body (the standard library's C ``csv``
-reader, run in an Arrow-batched pandas UDF); binding columns by header name,
+this module is a tokenizer for one file body (a regular expression for one
+field, run in an Arrow-batched pandas UDF); binding columns by header name,
 nulls, field counts and checks are Spark expressions.  Files are independent,
 so parsing spreads across tasks by file.
 """
 
 from __future__ import annotations
 
-import csv
-import io
+import re
 import sys
 
 import pandas as pd
@@ -42,20 +41,32 @@ PARSED_TYPE = T.StructType(
 )
 
 
+# A field: quoted text if it starts with a quote, what follows that, and the end.
+FIELDS = {
+    sep: re.compile(rf'''(?:"((?:[^"\\]++|""|\\"|\\)*+)("?))?([^{sep}\n]*+)({sep}|\n|\Z)''')
+    for sep in SEPARATORS.values()
+}
+ESCAPED_QUOTE = re.compile(r'""|\\"')
+
+
 def tokenize_csv(body: str, sep: str) -> tuple[list[str], list[list[str]]]:
     """Split one CSV file into its header and records of raw field strings.
 
-    Records end at a newline outside quotes; blank lines give no record.
-    ``\\"`` is read like ``""``.  Padding is kept; empty fields stay ``""``.
+    Records end at a newline outside quotes, with a carriage return right before
+    it; blank lines give no record.  Inside quotes ``""`` and ``\\"`` are a quote.
+    All else is kept, padding included; empty fields stay ``""``.
     """
-    text = body.replace('\\"', '""')
-    reader = csv.reader(
-        io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True, strict=False
-    )
-    rows = [row for row in reader if row]
-    if not rows:
-        return [], []
-    return rows[0], rows[1:]
+    rows: list[list[str]] = []
+    row: list[str] = []
+    for quoted, closed, rest, end in FIELDS[sep].findall(body):
+        if end == "\n" and rest.endswith("\r"):
+            rest = rest[:-1]
+        row.append(ESCAPED_QUOTE.sub('"', quoted) + rest)
+        if end != sep:
+            if len(row) > 1 or row[0] or closed:
+                rows.append(row)
+            row = []
+    return (rows[0], rows[1:]) if rows else ([], [])
 
 
 @F.pandas_udf(PARSED_TYPE)

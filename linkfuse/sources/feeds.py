@@ -96,17 +96,32 @@ def read_feed_table(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame
 def read_feed_csv(
     spark: SparkSession, path: str, spec: FeedSpec, **options: str
 ) -> DataFrame:
-    """Read a feed delivered as CSV with a header; caller options override.
+    """Read a feed delivered as CSV files with headers; caller options override.
 
-    Types are never inferred and columns bind by header name (an explicit
-    schema would bind by position and silently swap reordered columns).
+    Spark binds all files of one read by position to one header.  Files are
+    therefore read by groups of equal headers, and each group binds by name.  A
+    file that lacks a declared column is an error.
     """
-    reader = spark.read.option("header", "true")
-    for key, value in spec.csv_options:
-        reader = reader.option(key, value)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return bind_schema(reader.csv(path), spec)
+    reader = spark.read.option("header", "true").options(**dict(spec.csv_options)).options(**options)
+    groups = [bind_schema(reader.csv(files), spec) for files in files_by_header(spark, path)]
+    out = groups[0] if groups else spark.createDataFrame([], spec.schema)
+    for group in groups[1:]:
+        out = out.unionByName(group)
+    return out
+
+
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, grouped by their first line."""
+    lines = spark.read.text(path).select(
+        "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
+    )
+    first = (
+        lines.where("file_block_start = 0")
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line").alias("header"))
+    )
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    return [row["files"] for row in groups.orderBy("header").collect()]  # Spark's driver lists a read's files anyway
 
 
 def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:

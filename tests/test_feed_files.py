@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkfuse.plans.files import fuse_files
@@ -180,3 +181,27 @@ def test_original_options_reader(spark, scratch):
     assert records["acme.com"]["description"] == "two\nlines, with comma"
     w = by_source["W"][0]["record"]
     assert (w["root_domain"], w["legal_name"]) == ("acme.com", "Acme Ltd")
+
+
+def test_tokenizer_keeps_long_fields_and_unquoted_signs():
+    long = "x" * 1_000_000
+    body = f'a,b,c\n"{long}",5\\" pipe,one\rtwo\n\n"say \\"hi\\", ""you""\n",""," pad "\r\n"C:\\dir",ab"c,\n""\nlast'
+    header, records = tokenize_csv(body, ",")
+    assert header == ["a", "b", "c"]
+    assert records == [
+        [long, '5\\" pipe', "one\rtwo"], ['say "hi", "you"\n', "", " pad "], ["C:\\dir", 'ab"c', ""], [""], ["last"],
+    ]
+
+
+def test_csv_folder_binds_every_file_by_its_header(spark, scratch):
+    folder = scratch / "mixed-orders"
+    folder.mkdir()
+    names = list(WEBSITE.columns)
+    for n, order in enumerate((names, names[::-1], [*names[3:], "unknown", *names[:3]])):
+        row = ";".join(f"{c}-{n}" for c in order)
+        (folder / f"part-{n}.csv").write_text(";".join(order) + f"\n{row}\n")
+    rows = {tuple(r) for r in read_feed_csv(spark, str(folder), WEBSITE).collect()}
+    assert rows == {tuple(f"{c}-{n}" for c in names) for n in range(3)}
+    (folder / "part-3.csv").write_text("root_domain;tld\nx;y\n")
+    with pytest.raises(ValueError, match="missing declared columns"):
+        read_feed_csv(spark, str(folder), WEBSITE)
