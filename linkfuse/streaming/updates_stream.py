@@ -139,17 +139,13 @@ def run_volume_stream(
     volume_root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    dedupe_horizon: str = "1 day",
     once: bool = True,
 ):
     """Hourly observation counts per source by event time, late rows folded in.
 
-    Redelivered copies are identical rows, so they share ``received_at``;
-    deduplicating on ``(update_id, received_at)`` under a watermark on arrival
-    time keeps the dedupe state bounded by ``dedupe_horizon``.  Observations
-    arrive in ``received_at`` order, so none falls behind that watermark.  The
-    hourly windows are keyed by ``observed_at`` with no watermark, so a row
-    observed long ago still updates its own window.
+    Neither the removal of redelivered copies nor the windows have a watermark,
+    so a row counts however late it comes and in whatever order files arrive.
+    The ids seen are kept in RocksDB, on the executors' disks.
     """
 
     def each_batch(windows: DataFrame, batch_id: int) -> None:
@@ -159,10 +155,15 @@ def run_volume_stream(
 
     updates = read_update_stream(spark, landing, files_per_batch)
     counted = (
-        updates.withWatermark("received_at", dedupe_horizon)
-        .dropDuplicates(["update_id", "received_at"])
+        updates.dropDuplicates(["update_id"])
         .select("source", upd.hour_start(F.col("observed_at")).alias("window_start"))
         .groupBy("source", "window_start")
         .agg(F.count(F.lit(1)).alias("updates"))
     )
-    return _run(counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:  # a query keeps the settings that it was started under
+        return _run(counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
+    finally:
+        spark.conf.set(provider, before)

@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from linkfuse.operators.updates import apply_updates, lateness
 from linkfuse.plans.updates import fuse_state
 from linkfuse.streaming import files_stream, snapshot, updates_stream
@@ -179,3 +180,16 @@ def test_batch_upserts_into_state_table_keep_deletes(spark, scratch):
     live = upsert_observations(spark, root, spark.createDataFrame(second, SCHEMA), 1)
     assert state_map(live) == EXPECTED_STATE
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, apply_updates(updates_df(spark)).collect()))
+
+
+def test_hourly_volume_counts_rows_in_any_order_of_files(spark, scratch):
+    updates = spark.read.parquet(str(data_root() / "sf0.001" / "feed_updates.parquet"))
+    base = scratch / "volume-in-any-order"
+    for part in (3, 0, 5, 2, 1, 4):  # not in order of arrival
+        rows = updates.where(F.quarter("received_at") * 2 + F.pmod(F.month("received_at"), F.lit(2)) - 2 == part)
+        rows.repartition(3).write.mode("append").parquet(str(base / "landing"))
+    for _ in range(2):  # the second run finds nothing new
+        updates_stream.run_volume_stream(spark, str(base / "landing"), str(base / "volume"), str(base / "checkpoint"), files_per_batch=2)
+        got = snapshot.read_latest(spark, str(base / "volume"), updates_stream.VOLUME_SCHEMA)
+        expected = updates.groupBy("source", F.date_trunc("hour", "observed_at")).agg(F.count_distinct("update_id"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
