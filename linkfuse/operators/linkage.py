@@ -18,9 +18,12 @@ Rules:
 
 Plan.  Instead of two full outer joins (four shuffles, and AQE cannot split a
 skewed full outer join) the three feeds are tagged, unioned and grouped by
-domain once.  For the usual domain with at most one row per feed, that group
-is the entity.  The rare domains that F or W repeat go through inner joins of
-just their rows, which AQE can broadcast when small or split when skewed.
+domain once, and the groups are stored.  For the usual domain with at most one
+row per feed, that group is the entity.  The rows of domains that a feed repeats
+are fetched by joins with the stored groups.  Each join has a plain shuffle or a
+stored table on both sides, so Spark broadcasts a small side and splits a skewed
+one; no join follows another on the same key within a query, as Spark would then
+split neither.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkfuse.operators.validate import valid_rows
+from linkfuse.session import stored
 from linkfuse.sources.feeds import PLACES, SOCIAL, WEBSITE
 
 # Fields of a source record inside an entity, and their Spark type.
@@ -108,6 +112,7 @@ def link_records(f: DataFrame, g: DataFrame, w: DataFrame) -> DataFrame:
         F.first("g", ignorenulls=True).alias("g"),
         F.first("w", ignorenulls=True).alias("w"),
     )
+    per_domain = stored(per_domain, "domains")
     linked_g = F.when(F.col("ng") == 1, F.col("g")).otherwise(_null_record())
 
     # Domains where F and W hold at most one row: the group is the entity.
@@ -127,18 +132,13 @@ def link_records(f: DataFrame, g: DataFrame, w: DataFrame) -> DataFrame:
     multi = per_domain.where((F.col("nf") > 1) | (F.col("nw") > 1)).select(
         "domain", "nf", "nw", linked_g.alias("g")
     )
-    multi_domains = multi.select("domain")
-    f_side = f.join(multi_domains, "domain", "left_semi").unionByName(
-        multi.where(F.col("nf") == 0).select("domain", _null_record().alias("f"))
+    f_side = f.join(multi.select("domain", "g"), "domain").unionByName(
+        multi.where(F.col("nf") == 0).select("domain", _null_record().alias("f"), "g")
     )
-    w_side = w.join(multi_domains, "domain", "left_semi").unionByName(
+    w_side = w.join(multi.select("domain"), "domain", "left_semi").unionByName(
         multi.where(F.col("nw") == 0).select("domain", _null_record().alias("w"))
     )
-    combos = (
-        f_side.join(w_side, "domain")
-        .join(multi.select("domain", "g"), "domain")
-        .select("domain", "f", "g", "w")
-    )
+    combos = stored(f_side, "repeated-social").join(stored(w_side, "repeated-websites"), "domain").select("domain", "f", "g", "w")
     return simple.unionByName(set_aside).unionByName(combos)
 
 

@@ -1,7 +1,7 @@
-"""Column profiles of any all-string table, computed in one pass.
+"""Column profiles of any table, computed in one pass.
 
-The table is unpivoted to ``(column_name, value)`` with ``stack`` and then
-grouped by column, so the work is one scan and one shuffle whatever the number
+Cells are read as text.  The table is unpivoted to ``(column_name, value)`` and
+then grouped by column, so the work is one scan and one shuffle whatever the number
 of columns, and every aggregate merges partial results across partitions.
 """
 
@@ -15,10 +15,16 @@ NUMBER_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def unpivot(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """``(column_name, value)`` for every cell of the given string columns."""
+    """``(column_name, value, row)`` for every cell of the given columns, as text.
+
+    ``row`` is 1.  Each column has one more row where it is null, so that the
+    columns of an empty table are there too.
+    """
     cols = columns or df.columns
-    pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
-    return df.selectExpr(f"stack({len(cols)}, {pairs}) as (column_name, value)")
+    named = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"), F.lit(1).alias("row")) for c in cols]
+    cells = df.select(F.explode(F.array(*named)).alias("cell")).select("cell.*")
+    names = df.sparkSession.createDataFrame([(c, None, None) for c in cols], "column_name string, value string, row int")
+    return cells.union(names)
 
 
 def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -34,7 +40,7 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
         cells.withColumn("number", number)
         .groupBy("column_name")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
+            F.count("row").alias("rows"),
             F.count("value").alias("non_null"),
             F.count_distinct("value").alias("distinct_values"),
             F.min("value").alias("min_value"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkfuse.functions.keys import is_valid_domain
+from linkfuse.session import stored
 from linkfuse.sources.feeds import FEEDS, FeedSpec
 
 
@@ -32,13 +33,11 @@ def split_by_key_frequency(df: DataFrame, key: str) -> tuple[DataFrame, DataFram
     """Split rows into those whose key occurs once and those whose key repeats.
 
     Exact repeat rows make their key repeated; both halves keep every row.  The
-    repeated keys (usually far fewer than the unique ones) drive a left-anti and
-    a left-semi join: AQE broadcasts that key set when its measured size is
-    small, so the rows are not shuffled at all, and otherwise splits skewed
-    partitions of the row side, which it cannot do for a window partitioned by
-    the key.
+    repeated keys (usually far fewer than the unique ones) are stored first.
+    Spark then knows their size and broadcasts them if they are few; otherwise
+    both sides of the joins are plain shuffles, whose skewed partitions it splits.
     """
-    repeated = key_frequency(df, key, "n").where(F.col("n") > 1).select(key)
+    repeated = stored(key_frequency(df, key, "n").where(F.col("n") > 1).select(key), "repeated-keys")
     unique_rows = df.join(repeated, key, "left_anti")
     shared_rows = df.join(repeated, key, "left_semi")
     return unique_rows, shared_rows
@@ -72,10 +71,13 @@ def domain_rejects(feeds: dict[str, DataFrame]) -> DataFrame:
 
 def domain_validity_summary(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed: rows with a null, invalid or valid key and distinct valid keys."""
-    keys = tagged_keys(feeds).withColumn("valid", is_valid_domain("domain"))
-    return keys.groupBy("source").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("domain").isNull(), 1)).alias("null_keys"),
+    keys = tagged_keys(feeds).select("*", is_valid_domain("domain").alias("valid"), F.lit(1).alias("row"))
+    spark = next(iter(feeds.values())).sparkSession
+    none = spark.createDataFrame([(code, None, False, None) for code in feeds], "source string, domain string, valid boolean, row int")  # for feeds without rows
+    counted = F.col("row").isNotNull()
+    return keys.union(none).groupBy("source").agg(
+        F.count("row").alias("rows"),
+        F.count(F.when(counted & F.col("domain").isNull(), 1)).alias("null_keys"),
         F.count(F.when(F.col("domain").isNotNull() & ~F.col("valid"), 1)).alias("invalid_keys"),
         F.count(F.when(F.col("valid"), 1)).alias("valid_rows"),
         F.count_distinct(F.when(F.col("valid"), F.col("domain"))).alias("distinct_valid_keys"),

@@ -332,10 +332,12 @@ def cross_source_agreement_rates(spark: SparkSession, data_dir: str) -> DataFram
                     F.coalesce(agree, F.lit(False)).cast("long").alias("agree"),
                 )
             )
+    counted = r.select(F.explode(F.array(*checks)).alias("c")).select("c.*")
+    pairs = [(f"{a}-{b}", attr, 0, 0) for a, b in ("FG", "FW", "GW") for attr in ("name", "category", "phone", "location")]
     return (
-        r.select(F.explode(F.array(*checks)).alias("c"))
-        .groupBy("c.source_pair", "c.attribute")
-        .agg(F.sum("c.both").alias("both_keyed"), F.sum("c.agree").alias("agreeing"))
+        counted.union(spark.createDataFrame(pairs, counted.schema))  # pairs that no entity has are there too
+        .groupBy("source_pair", "attribute")
+        .agg(F.sum("both").alias("both_keyed"), F.sum("agree").alias("agreeing"))
     )
 
 
