@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkfuse.llm import gru
+from linkfuse.llm.ranks import largest
 from linkfuse.session import stored
 
 END = b"\n"  # no word, as words hold no white space
@@ -82,7 +83,8 @@ class Vocabulary:
 
     def __init__(self, counts: DataFrame):
         sizes = counts.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect()  # a row for each class
-        top = counts.orderBy(F.desc("n"), "word").limit(TABLE_SIZE).collect()
+        top = largest(counts.withColumn("n", F.col("n").cast("double")), "n", TABLE_SIZE).collect()
+        top.sort(key=lambda r: (-r["n"], r["word"]))
         self.total, self.distinct = sum(n for _, n, _ in sizes), sum(v for *_, v in sizes)
         amounts, kinds = np.zeros((2, CLASSES))
         for at, n, v in sizes:
@@ -202,7 +204,8 @@ def score_documents(docs: DataFrame, id_column: str, text_column: str, trains: C
     encoded = stored(_encoded(rows, vocabulary, docs.schema[id_column].dataType.simpleString()), "encoded")
 
     learnt = encoded.where("trains").select("classes")
-    warm = encoded.where("trains").orderBy(F.xxhash64("row")).limit(WARM_ROWS).select("classes").coalesce(1)
+    drawn = largest(encoded.where("trains").select("classes", F.xxhash64("row").cast("double").alias("draw")), "draw", WARM_ROWS)
+    warm = drawn.select("classes").coalesce(1)
     weights = train(learnt, train(warm, gru.initial(CLASSES, vocabulary.shares), WARM_UPDATES))
 
     class_logs, total_log, total = vocabulary.class_logs, vocabulary.total_log, vocabulary.total
