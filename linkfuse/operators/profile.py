@@ -7,8 +7,9 @@ of columns, and every aggregate merges partial results across partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A decimal number with optional sign, fraction and exponent, padded by white space.
 NUMBER_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -27,17 +28,20 @@ def unpivot(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return cells.union(names)
 
 
+def read_number(text: Column) -> Column:
+    """The decimal number that a text states, or null."""
+    stripped = F.regexp_replace(text, r"\A\s+|\s+\z", "")
+    return F.when(text.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
+
+
 def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per column: rows, non-null and exact distinct values, extremes, numeric mean and spread.
 
     ``min_value`` / ``max_value`` compare in binary string order.  ``mean`` and
     ``stddev`` (sample) cover values that read as a decimal number.
     """
-    cells = unpivot(df, columns)
-    stripped = F.regexp_replace(F.col("value"), r"\A\s+|\s+\z", "")
-    number = F.when(F.col("value").rlike(NUMBER_PATTERN), stripped.try_cast("double"))
     return (
-        cells.withColumn("number", number)
+        unpivot(df, columns).withColumn("number", read_number(F.col("value")))
         .groupBy("column_name")
         .agg(
             F.count("row").alias("rows"),
@@ -51,6 +55,37 @@ def profile_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
     )
 
 
+def profile_typed_columns(df: DataFrame) -> DataFrame:
+    """Per column of any type: rows, non-null and exact distinct values, and numeric or text measures.
+
+    Distinct values are counted in the columns' own types, so lists compare by
+    their elements, NaN equals itself and 0.0 equals -0.0.  Numbers have a mean,
+    spread (sample) and extremes; texts have extremes in binary order, and a mean
+    and spread over the values that read as numbers.  All else is null.
+    """
+
+    def measures(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        is_number, is_text = isinstance(field.dataType, T.NumericType), isinstance(field.dataType, T.StringType)
+        number = value.cast("double") if is_number else read_number(value) if is_text else F.lit(None).cast("double")
+        own_number = number if is_number else F.lit(None).cast("double")
+        text = value if is_text else F.lit(None).cast("string")
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(value).alias("non_null"),
+            F.count_distinct(value).alias("distinct_values"),
+            F.avg(number).alias("mean"),
+            F.stddev_samp(number).alias("stddev"),
+            F.min(own_number).alias("min_number"),
+            F.max(own_number).alias("max_number"),
+            F.min(text).alias("min_text"),
+            F.max(text).alias("max_text"),
+        )
+
+    return df.agg(F.array(*map(measures, df.schema)).alias("columns")).select(F.inline("columns"))
+
+
 def profile_distinct_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: HyperLogLog++ estimate of the distinct non-null values.
 

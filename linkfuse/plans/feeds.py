@@ -268,6 +268,17 @@ def distinct_places_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed(spark, data_dir, PLACES).distinct()
 
 
+def profile_any_table(
+    spark: SparkSession, data_dir: str,
+    tables: tuple[str, ...] = ("customer", "orders", "lineitem", "events", "embeddings", "feed_updates"),
+) -> DataFrame:
+    """Every column of the given tables, whatever their types: counts, distinct values, spread and extremes."""
+    return _union([
+        prof.profile_typed_columns(spark.read.parquet(f"{data_dir}/{table}.parquet")).select(F.lit(table).alias("table_name"), "*")
+        for table in tables
+    ])
+
+
 def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of every declared column of the three raw feeds."""
     return _union(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkfuse.plans.fusion import _write_and_reread, fuse_feeds
+from linkfuse.plans.fusion import fuse_feeds, fuse_to_csv
 from linkfuse.session import work_dir
 from linkfuse.sources.feed_files import (
     bind_by_header,
@@ -87,7 +87,7 @@ def fuse_companies_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
         bind_by_header(parsed.where(F.col("source") == spec.code), spec).drop("file_id")
         for spec in FEEDS
     ]
-    return _write_and_reread(spark, fuse_feeds(*feeds), "fuse_companies_from_files")
+    return fuse_to_csv(*feeds, "fuse_companies_from_files")
 
 
 def ingest_files_original_options(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from linkfuse.operators.survivorship import (
     resolve_entities,
     rows_where,
 )
-from linkfuse.session import cut_lineage, work_dir
+from linkfuse.session import cut_lineage, stored, work_dir
 from linkfuse.sources.feeds import (
     PLACES,
     SOCIAL,
@@ -36,7 +36,6 @@ from linkfuse.sources.feeds import (
     read_feed_csv,
     read_feed_table,
     publish_csv,
-    read_golden_csv,
     write_csv_folder,
 )
 
@@ -56,10 +55,14 @@ def fuse_feeds(
     strict_names: bool = False,
     strict_location: bool = False,
 ) -> DataFrame:
-    """Ranked golden records of three feeds (seven columns, never null)."""
+    """Ranked golden records of three feeds (seven columns, never null).
+
+    The records are stored before they are ordered: a distributed sort reads its
+    input twice, once to find the ranges, and would resolve every entity twice.
+    """
     entities = linked_entities(social, places, website)
     resolved = resolve_entities(entities, strict_names=strict_names, strict_location=strict_location)
-    return rank_golden(golden_records(resolved))
+    return rank_golden(stored(golden_records(resolved), "golden"))
 
 
 def run_fusion_job(
@@ -93,16 +96,16 @@ def run_fusion_job(
     return publish_csv(fuse_feeds(*feeds), output_path)
 
 
-def _write_and_reread(spark: SparkSession, ranked: DataFrame, name: str) -> DataFrame:
-    """Write ranked golden records as a CSV folder and return them read back, ranked."""
-    out = work_dir(spark, name)
-    write_csv_folder(ranked, out)
-    return rank_golden(read_golden_csv(spark, out))
+def fuse_to_csv(social: DataFrame, places: DataFrame, website: DataFrame, name: str) -> DataFrame:
+    """Ranked golden records of three feeds, also written to a CSV folder in the work folder of job ``name``."""
+    ranked = fuse_feeds(social, places, website)
+    write_csv_folder(ranked, work_dir(ranked.sparkSession, name))
+    return ranked
 
 
 def fuse_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Golden records of the three feeds, ranked, written as a CSV folder."""
-    return _write_and_reread(spark, fuse_feeds(*load_feeds(spark, data_dir)), "fuse_companies")
+    """Golden records of the three feeds, ranked, also written as a CSV folder."""
+    return fuse_to_csv(*load_feeds(spark, data_dir), "fuse_companies")
 
 
 def fuse_companies_strict_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming jobs over the change feed: source state, golden records, hourly volume.
+"""Streaming jobs over the change feed: source state, golden records, hourly volume, key validity.
 
 Each job reads change observations as they land in a folder of Parquet files,
 keeps its state in Spark's checkpointed state store and publishes a snapshot
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkfuse.functions.keys import is_valid_domain
 from linkfuse.operators import updates as upd
 from linkfuse.operators.survivorship import golden_records, resolve_entities
 from linkfuse.sources.feeds import GOLDEN_SCHEMA
@@ -44,6 +45,15 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
+VALIDITY_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("null_keys", T.LongType()),
+        T.StructField("invalid_keys", T.LongType()),
+        T.StructField("valid_keys", T.LongType()),
+    ]
+)
+
 VOLUME_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -160,10 +170,49 @@ def run_volume_stream(
         .groupBy("source", "window_start")
         .agg(F.count(F.lit(1)).alias("updates"))
     )
+    return _run_on_disk(spark, counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
+
+
+def run_validity_stream(
+    spark: SparkSession,
+    landing: str,
+    validity_root: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    once: bool = True,
+):
+    """Observations with a null, invalid and valid key per source, kept current.
+
+    A redelivered observation counts once, however late it comes.  The table has
+    one row for each source, so every batch publishes all of it.
+    """
+
+    def each_batch(counts: DataFrame, batch_id: int) -> None:
+        path = snapshot.fresh_folder(validity_root, f"version-{batch_id}")
+        counts.write.parquet(path)
+        snapshot.commit(counts.sparkSession, validity_root, batch_id, path)
+
+    updates = read_update_stream(spark, landing, files_per_batch).dropDuplicates(["update_id"])
+    counts = key_validity(updates)
+    return _run_on_disk(spark, counts.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint, once)
+
+
+def key_validity(updates: DataFrame) -> DataFrame:
+    """``source, null_keys, invalid_keys, valid_keys`` of a feed or stream of distinct observations."""
+    valid, missing = is_valid_domain("domain"), F.col("domain").isNull()
+    return updates.groupBy("source").agg(
+        F.count(F.when(missing, 1)).alias("null_keys"),
+        F.count(F.when(~missing & ~valid, 1)).alias("invalid_keys"),
+        F.count(F.when(valid, 1)).alias("valid_keys"),
+    )
+
+
+def _run_on_disk(spark: SparkSession, query_builder, checkpoint: str, once: bool):
+    """Run a stream whose state outgrows memory: RocksDB keeps it on the executors' disks."""
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
     spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:  # a query keeps the settings that it was started under
-        return _run(counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
+        return _run(query_builder, checkpoint, once)
     finally:
         spark.conf.set(provider, before)
