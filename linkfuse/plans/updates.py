@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from linkfuse.operators import updates as upd
 from linkfuse.operators.survivorship import golden_records, rank_golden, resolve_entities
-from linkfuse.session import work_dir
+from linkfuse.session import stored, work_dir
 from linkfuse.streaming import snapshot
 
 
@@ -41,9 +41,9 @@ def upsert_observations(spark: SparkSession, state_root: str, updates: DataFrame
     batch's observations compete, latest ``observed_at`` then largest id.
     Writes table version ``version`` and returns the live state (no tombstones).
     """
-    fresh = upd.latest_observations(upd.valid_updates(updates))
-    base = snapshot.read_latest(spark, state_root, TOMBSTONE_SCHEMA)
+    fresh = stored(upd.latest_observations(upd.valid_updates(updates)), "latest-observations")
     touched = fresh.select("source", "domain")
+    base = snapshot.read_around(spark, state_root, TOMBSTONE_SCHEMA, touched, "domain", before=version)
     contenders = base.join(touched, ["source", "domain"], "left_semi").unionByName(
         fresh.select(*TOMBSTONE_SCHEMA.fieldNames())
     )

@@ -1,10 +1,11 @@
 """Versioned tables published by jobs: write once, commit, read the latest.
 
-Without a table format offering ``MERGE``, an upsert writes a new version of
-the table: the previous committed version minus the changed keys, plus the
+Without a table format offering ``MERGE``, an upserted table is cut into
+``BUCKETS`` by a hash of its key.  An upsert reads and rewrites only the buckets
+that hold changed keys: their previous rows minus the changed keys, plus the
 changed rows.  Every write goes to a fresh folder and is then recorded in an
 append-only commit log (one small JSON file per commit); readers take the
-highest committed version.  Nothing is ever overwritten or deleted: a batch
+highest committed version of each bucket.  Nothing is ever overwritten or deleted: a batch
 redone after a failure writes a fresh folder from the same base version and
 commits it again, and readers pick one of the identical commits.
 """
@@ -13,12 +14,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
-_COMMIT_SCHEMA = "version LONG, path STRING"
+_COMMIT_SCHEMA = "version LONG, path STRING, bucket INT"
+
+#: Parts of an upserted table that are rewritten on their own; fixed for the life of a table.
+BUCKETS = 32
 
 
 def _missing(exc: Exception) -> bool:
@@ -37,9 +41,11 @@ def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
 
 def commit(spark: SparkSession, root: str, version: int, path: str) -> None:
     """Record ``path`` as the content of ``version`` (an appended one-line file)."""
-    spark.createDataFrame([(version, path)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-        f"{root}/{_COMMITS}"
-    )
+    _commit(spark, root, [(version, path, None)])
+
+
+def _commit(spark: SparkSession, root: str, rows: list[tuple[int, str | None, int | None]]) -> None:
+    spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/{_COMMITS}")
 
 
 def committed(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
@@ -75,10 +81,40 @@ def fresh_folder(root: str, label: str) -> str:
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The latest committed version of the table (empty if none)."""
-    found = committed(spark, root)
-    if found is None:
+    return _read_buckets(spark, root, schema)
+
+
+def read_around(
+    spark: SparkSession, root: str, schema: T.StructType, keys: DataFrame, key: str, before: int | None = None
+) -> DataFrame:
+    """The rows of the buckets that hold ``keys``, a part of the table that has all rows of those keys.
+
+    ``key`` is the last key column that the table is upserted by.
+    """
+    return _read_buckets(spark, root, schema, _buckets_of(keys, key), before)
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _buckets_of(keys: DataFrame, key: str) -> list[int]:
+    return [row[0] for row in keys.select(_bucket(key)).distinct().collect()]  # at most BUCKETS rows
+
+
+def _read_buckets(
+    spark: SparkSession, root: str, schema: T.StructType, buckets: list[int] | None = None, before: int | None = None
+) -> DataFrame:
+    log = _commit_log(spark, root)
+    if log is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(found[1])
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    if buckets is not None:
+        log = log.where(F.col("bucket").isin(buckets))
+    latest = log.groupBy("bucket").agg(F.max_by("path", F.struct("version", "path")).alias("path"))
+    paths = [row["path"] for row in latest.where(F.col("path").isNotNull()).collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def stage_batch(spark: SparkSession, root: str, batch_id: int, rows: DataFrame, name: str = "changes") -> DataFrame:
@@ -100,21 +136,23 @@ def upsert(
     removed_keys: DataFrame,
     keys: list[str],
     schema: T.StructType,
-) -> str:
+) -> None:
     """Commit version ``batch_id``: base minus ``removed_keys`` plus ``changed``.
 
     ``removed_keys`` holds every key touched by the batch (upserted or
     deleted); ``changed`` holds the rows that now exist for those keys.
-    Returns the folder of the new version.
+    Only the buckets of those keys are read and written.
     """
-    base = committed(spark, root, before=batch_id)
-    new_rows = changed.select(*[f.name for f in schema.fields])
-    if base is None:
-        merged = new_rows
-    else:
-        previous = spark.read.schema(schema).parquet(base[1])
-        merged = previous.join(removed_keys.select(*keys).distinct(), keys, "left_anti").unionByName(new_rows)
+    names = [f.name for f in schema.fields]
+    removed = removed_keys.select(*keys).distinct()
+    touched = _buckets_of(removed, keys[-1])
+    if not touched:
+        return
+    previous = _read_buckets(spark, root, schema, touched, before=batch_id)
+    merged = previous.join(removed, keys, "left_anti").select(*names).unionByName(changed.select(*names))
     path = fresh_folder(root, f"version-{batch_id}")
-    merged.write.parquet(path)
-    commit(spark, root, batch_id, path)
-    return path
+    # Rebalancing gives a bucket few files, and several tasks if it is large.
+    merged.withColumn("_bucket", _bucket(keys[-1])).hint("rebalance", F.col("_bucket")).write.partitionBy("_bucket").parquet(path)
+    written = spark.read.schema(T.StructType([*schema.fields, T.StructField("_bucket", T.IntegerType())])).parquet(path)
+    filled = {row[0] for row in written.select("_bucket").distinct().collect()}
+    _commit(spark, root, [(batch_id, f"{path}/_bucket={b}" if b in filled else None, b) for b in touched])

@@ -93,10 +93,10 @@ def _run(query_builder, checkpoint: str, once: bool = True):
     return handle
 
 
-def apply_state_batch(spark: SparkSession, state_root: str, changed: DataFrame, batch_id: int) -> str:
-    """Upsert one micro-batch of changed keys into the source-state snapshot; returns its folder."""
+def apply_state_batch(spark: SparkSession, state_root: str, changed: DataFrame, batch_id: int) -> None:
+    """Upsert one micro-batch of changed keys into the source-state snapshot."""
     live = upd.live_state(changed)
-    return snapshot.upsert(spark, state_root, batch_id, live, changed, STATE_KEYS, STATE_SCHEMA)
+    snapshot.upsert(spark, state_root, batch_id, live, changed, STATE_KEYS, STATE_SCHEMA)
 
 
 def run_source_state_stream(
@@ -132,9 +132,9 @@ def run_golden_stream(
     def each_batch(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
         changed = snapshot.stage_batch(session, state_root, batch_id, changed)
-        state_path = apply_state_batch(session, state_root, changed, batch_id)
-        state = session.read.schema(STATE_SCHEMA).parquet(state_path)
+        apply_state_batch(session, state_root, changed, batch_id)
         touched = changed.select("domain").distinct()
+        state = snapshot.read_around(session, state_root, STATE_SCHEMA, touched, "domain")
         affected_state = state.join(touched, "domain", "left_semi")
         fresh = golden_records(resolve_entities(upd.state_entities(affected_state)))
         snapshot.upsert(session, golden_root, batch_id, fresh, touched, ["domain"], GOLDEN_SCHEMA)

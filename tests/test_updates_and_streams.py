@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -193,3 +194,50 @@ def test_hourly_volume_counts_rows_in_any_order_of_files(spark, scratch):
         got = snapshot.read_latest(spark, str(base / "volume"), updates_stream.VOLUME_SCHEMA)
         expected = updates.groupBy("source", F.date_trunc("hour", "observed_at")).agg(F.count_distinct("update_id"))
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_an_upsert_of_one_key_rewrites_one_bucket(spark, scratch):
+    root = str(scratch / "one-bucket")
+    schema = spark.createDataFrame([], "domain string, n int").schema
+    rows = spark.createDataFrame([(f"c{i}.com", i) for i in range(200)], schema)
+    snapshot.upsert(spark, root, 0, rows, rows, ["domain"], schema)
+    one = spark.createDataFrame([("c7.com", -7)], schema)
+    snapshot.upsert(spark, root, 1, one, one, ["domain"], schema)
+    log = snapshot._commit_log(spark, root)
+    assert log.where("version = 0").count() == snapshot.BUCKETS
+    assert log.where("version = 1").count() == 1
+    got = {r["domain"]: r["n"] for r in snapshot.read_latest(spark, root, schema).collect()}
+    assert got == {f"c{i}.com": i for i in range(200)} | {"c7.com": -7}
+    snapshot.upsert(spark, root, 2, rows.limit(0), rows, ["domain"], schema)  # deletes all
+    assert snapshot.read_latest(spark, root, schema).count() == 0
+
+
+def test_streams_stopped_inside_a_batch_resume_without_loss_or_repeats(spark, scratch, monkeypatch):
+    updates = spark.read.parquet(str(data_root() / "sf0.001" / "feed_updates.parquet"))
+    base = scratch / "stopped-inside-a-batch"
+    landing = str(base / "landing")
+    for part in range(3):
+        updates.where(F.pmod("update_id", F.lit(3)) == part).coalesce(1).write.mode("append").parquet(landing)
+    commit = snapshot._commit
+
+    def run(job, name):
+        calls = []
+
+        def stop_once(*args):
+            calls.append(args)
+            if len(calls) == 2:
+                raise RuntimeError("stopped for the test")
+            commit(*args)
+
+        monkeypatch.setattr(snapshot, "_commit", stop_once)
+        root, checkpoint = str(base / name / "table"), str(base / name / "checkpoint")
+        with pytest.raises(Exception, match="stopped for the test"):
+            job(spark, landing, root, checkpoint, files_per_batch=1)
+        job(spark, landing, root, checkpoint, files_per_batch=1)
+        return root
+
+    state = snapshot.read_latest(spark, run(updates_stream.run_source_state_stream, "state"), updates_stream.STATE_SCHEMA)
+    assert sorted(map(tuple, state.collect())) == sorted(map(tuple, apply_updates(updates).collect()))
+    found = snapshot.read_latest(spark, run(updates_stream.run_validity_stream, "validity"), updates_stream.VALIDITY_SCHEMA)
+    expected = updates_stream.key_validity(updates.dropDuplicates(["update_id"]))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
