@@ -43,7 +43,8 @@ SHAPES = {
 }
 
 MIN_LENGTH = 20
-CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}+={{0,2}}"
+#: An equals sign may stand before a candidate, as in ``NAME=...``; after it, it is padding unless a value follows.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_LENGTH},}}+(?:={{1,2}}(?![A-Za-z0-9+/_=-]))?"
 FALSE_SHARE = 0.01
 #: A string is dropped when runs or correlation are less likely than this in a random one.
 ORDERED_P = 0.001

@@ -59,6 +59,18 @@ def test_random_strings_are_found_and_ordinary_ones_left(spark):
     assert not [i for i in hits if i >= 60]
 
 
+def test_values_right_after_an_equals_sign_are_found(spark):
+    rng = random.Random(9)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=64)) for _ in range(60)]  # made up for the test
+    forms = ["AWS_SECRET_ACCESS_KEY={}", "export PRIVATE_KEY={}== # mine", "https://example.org/get?sig={}&page=2"]
+    rows = [(i, forms[i % 3].format(k)) for i, k in enumerate(keys)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["id"]: [s["secret"].rstrip("=") for s in r["spans"]] for r in secrets.find_secrets(docs, "doc_id", "text").collect()}
+    assert sum(found[i] == [k] for i, k in enumerate(keys)) >= 57
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact(docs, "text").collect()}
+    assert sum(clean[i] == forms[i % 3].replace("{}==", "{}").format("[secret]") for i in clean) >= 57
+
+
 def test_redaction_leaves_no_secret_and_all_else(spark):
     rows = [
         (1, "my password = 'hunter22' ok", "a"), (2, None, "b"), (3, "nothing here", None), (None, "AKIA" + "Z7" * 9, "c"),
