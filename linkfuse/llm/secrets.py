@@ -6,14 +6,20 @@ assignments (``password = ...``), access keys and long hexadecimal runs.
 Other secrets show by their randomness.  Strings of ``MIN_LENGTH`` or more
 characters of the common encodings are candidates when they mix letters with
 digits or upper with lower case.  For each, the smallest encoding that holds
-all its characters is inferred, and three tests are made over its alphabet:
+all its characters is inferred.  Three tests hold it against what ordinary names
+and paths of that length would give:
 
-* chi-squared: how evenly the characters are spread.  Ordinary words repeat
-  some letters far more often than random strings do, so the statistic is held
-  against what words of that length would give; a small ``p`` speaks for a key.
-* runs above and below the middle of the alphabet, and
-* correlation of each character with the next.  Counters, alphabets and filler
-  are even but ordered; a string that fails either test is dropped.
+* chi-squared: how evenly the characters are spread over the alphabet.  Ordinary
+  words repeat some letters far more often than random strings do.
+* runs of one character class (upper case, lower case, digits), which are short
+  in random strings.
+* correlation of each letter with the next: most pairs in ordinary words are
+  among a few common ones.
+
+The normal scores of all three add up to one ``p``; a small one speaks for a key.
+Counters, alphabets and filler are even but ordered: a string is dropped if its
+runs above and below the middle of the alphabet, or the correlation of the places
+of neighbours in it, are unlikely for a random one.
 
 Short strings can look random by chance and there are many of them, so each
 band of lengths has its own threshold: the largest ``p`` at which, by the
@@ -25,6 +31,8 @@ A null text is an empty text, without findings.  Positions count code points.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +73,20 @@ ENCODINGS = [
     ("", DIGITS + UPPER + LOWER + "+/-_", 0.06, 0.0052),
 ]
 
+#: Shares of neighbours in ordinary names that change class, other than from a capital to the word
+#: it opens, and of neighbouring letters that are a common pair; both lean towards random strings.
+USUAL_CHANGES, USUAL_COMMON = 0.2, 0.7
+CHANGES = ["0a", "0A", "a0", "aA", "A0"]
+ALIKE = ["00", "aa", "AA", "Aa"]
+LETTERS = ["aa", "aA", "Aa", "AA"]
+COMMON_PAIRS = """
+ab ac ad ag ai al am an ap ar as at ba bl bu ca ce ch ck cl co ct da de di do ea ec ed ee ef el em en ep eq er
+es et ex fa fi fo fr fu ge gs ha he hi ho ic id ie ig il im in io ir is it ke la ld le lf li ll lo ls lt lu ma
+me mi mo mp na nc nd ne ng ni no ns nt ob oc od ol om on oo op or os ot ou ow pa pe pi pl po pp pr pt py qu ra
+re rg ri rk rm rn ro rr rs rt ru ry sc se sh si so sp ss st su ta te th ti to tr ts tt tu ty ua ue ul um un up
+ur us ut va ve wa wi xc xt yp ys yt
+""".split()
+
 SPAN = "array<struct<start:int,end:int,kind:string,secret:string>>"
 
 
@@ -93,8 +115,23 @@ def _matches(text: Column, pattern: str, group: int, kind: str) -> Column:
 
 
 def _below(z: Column) -> Column:
-    """Chance of a standard normal value below ``z`` (logistic approximation, within 0.0002 near the middle)."""
-    return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z))
+    """Chance of a standard normal value below ``z`` (Börjesson and Sundberg; within 0.3% far out, too)."""
+    tail = F.exp(-z * z / 2) / (2 * math.pi) ** 0.5 / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
+    return F.when(z < 0, tail).otherwise(1 - tail)
+
+
+def _neighbours(signs: Column) -> Column:
+    """Each sign with the next; the last gives null."""
+    return F.zip_with(signs, F.slice(signs, 2, 1 << 30), lambda x, y: F.concat(x, y))
+
+
+def _number(pairs: Column, wanted: list[str]) -> Column:
+    return F.size(F.filter(pairs, lambda p: p.isin(wanted))).cast("double")
+
+
+def _excess(found: Column, of: Column, share: float) -> Column:
+    """Normal score of ``found`` cases among ``of`` that have a chance of ``share`` each."""
+    return (found - share * of) / F.sqrt(F.greatest(share * (1 - share) * of, F.lit(1.0)))
 
 
 def _tested(span: Column, name: str) -> Column:
@@ -118,6 +155,13 @@ def _tested(span: Column, name: str) -> Column:
         spread = F.sqrt(usual * (1 - e["two"]) + n * (n - 1) * (n - 2) * (e["three"] - e["two"] * e["two"]))
         even = ((squares - n) / 2 - usual) / spread
 
+        classes = _neighbours(F.split(F.translate(value, DIGITS + LOWER + UPPER, "0" * 10 + "a" * 26 + "A" * 26), ""))
+        changed = _excess(_number(classes, CHANGES), _number(classes, ALIKE + CHANGES), USUAL_CHANGES)
+        common = _excess(
+            _number(_neighbours(F.split(F.lower(value), "")), COMMON_PAIRS), _number(classes, LETTERS), USUAL_COMMON
+        )
+        unlike = (even - changed + common) / 3**0.5
+
         high = F.transform(places, lambda x: (x > size / 2).cast("int"))
         above = F.aggregate(high, F.lit(0.0), lambda s, x: s + x)
         changes = F.aggregate(
@@ -135,7 +179,7 @@ def _tested(span: Column, name: str) -> Column:
         serial = products / F.greatest(variance, F.lit(0.01)) * F.sqrt(n)
 
         ordered = 2 * _below(-F.greatest(F.abs(runs), F.abs(serial))) * 2 < ORDERED_P
-        power = F.floor(F.least(-10 * F.log10(F.greatest(_below(even), F.lit(10.0**-LEAST_POWER))), F.lit(10.0 * LEAST_POWER)))
+        power = F.floor(F.least(-10 * F.log10(F.greatest(_below(unlike), F.lit(10.0**-LEAST_POWER))), F.lit(10.0 * LEAST_POWER)))
         return F.when(ordered, F.lit(-1)).otherwise(power.cast("int"))
 
     power = F.transform(F.array(encoding), measure)[0]

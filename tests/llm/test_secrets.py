@@ -71,6 +71,20 @@ def test_values_right_after_an_equals_sign_are_found(spark):
     assert sum(clean[i] == forms[i % 3].replace("{}==", "{}").format("[secret]") for i in clean) >= 57
 
 
+def test_short_keys_are_found_among_many_ordinary_strings(spark):
+    rng = random.Random(10)
+    signs = string.ascii_letters + string.digits
+    keys = ["".join(rng.choices(signs, k=20 + i % 21)) for i in range(63)]  # made up for the test
+    words = "get user name from the customer order table find next page update account history remove index value".split()
+    joints = [str.title, lambda w: "_" + w, lambda w: "/" + w, lambda w: "-" + w]
+    ordinary = ["".join(map(joints[i % 4], rng.choices(words, k=rng.randint(5, 8)))) + str(i % 100) for i in range(3000)]
+    rows = list(enumerate(f"see {k} there" for k in keys + ordinary))
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    hits = {r["id"] for r in found if any(s["kind"] == secrets.RANDOM for s in r["spans"])}
+    assert len([i for i in hits if i < 63]) >= 56
+    assert len([i for i in hits if i >= 63]) <= 1
+
+
 def test_redaction_leaves_no_secret_and_all_else(spark):
     rows = [
         (1, "my password = 'hunter22' ok", "a"), (2, None, "b"), (3, "nothing here", None), (None, "AKIA" + "Z7" * 9, "c"),
