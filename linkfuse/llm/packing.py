@@ -11,10 +11,11 @@ of its clusters.  The search starts at the least room that fits the piece and
 goes on to the next until a sequence has neither bit set: the tightest that is
 compatible.  If there is none, the piece opens a sequence.
 
-Each task packs the rows it reads, ``WINDOW_ROWS`` documents or
-``WINDOW_BYTES`` of text at a time, so nothing is shuffled and memory is
-bounded; shuffle a table first whose sources lie apart.  No text is dropped:
-the pieces of a document, joined in order, are its text.
+Each task packs ``WINDOW_ROWS`` documents or ``WINDOW_BYTES`` of text at a
+time, so memory is bounded.  Rows are dealt to tasks and ordered there by
+hashes, so each window has the corpus's mix of sources, however the table is
+stored.  No text is dropped: the pieces of a document, joined in order, are its
+text.
 
 A null or empty text has no words and takes no place but is listed in a
 sequence like any other.  A null source or id is a value like any other.
@@ -109,6 +110,8 @@ def pack(
     rows = docs.select(
         F.col(id_column).alias("id"), F.col(source_column).alias("source"), cluster.alias("cluster"), text.alias("text")
     )
+    # tasks get their rows in the order of the files, so dealing them out doesn't mix a window
+    rows = rows.repartition("id", "text").sortWithinPartitions(F.xxhash64("id", "source", "text"))
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

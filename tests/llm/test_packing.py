@@ -53,6 +53,13 @@ def test_all_text_is_packed_once_and_no_sequence_conflicts(spark, monkeypatch):
     assert packing.pack(docs.limit(0), "doc_id", "source", "text").count() == 0
 
 
+def test_sources_stored_one_after_the_other_share_sequences(spark):
+    rows = spark.range(3 * packing.WINDOW_ROWS, numPartitions=1).selectExpr(
+        "id", f"id div {packing.WINDOW_ROWS} AS source", "concat_ws(' ', id, sha2(string(id), 256), md5(string(id))) AS text"
+    )
+    assert packing.pack(rows, "id", "source", "text", capacity=9).count() < 1.2 * packing.WINDOW_ROWS
+
+
 def test_windows_hold_every_row(monkeypatch, spark):
     monkeypatch.setattr(packing, "WINDOW_ROWS", 7)
     monkeypatch.setattr(packing, "WINDOW_BYTES", 40)
