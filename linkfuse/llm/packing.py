@@ -14,7 +14,8 @@ compatible.  If there is none, the piece opens a sequence.
 Each task packs ``WINDOW_ROWS`` documents or ``WINDOW_BYTES`` of text at a
 time, so memory is bounded.  Rows are dealt to tasks and ordered there by
 hashes, so each window has the corpus's mix of sources, however the table is
-stored.  No text is dropped: the pieces of a document, joined in order, are its
+stored.  Near copies are looked for within a window, as only its documents can
+meet in a sequence.  No text is dropped: the pieces of a document, joined in order, are its
 text.
 
 A null or empty text has no words and takes no place but is listed in a
@@ -35,8 +36,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkfuse.llm import simhash
+
 WINDOW_ROWS = 4096
 WINDOW_BYTES = 64 << 20
+#: Near copies that share four fifths of their shingles differ in up to about as many bits, unrelated
+#: texts in about 32.  A link too many only keeps two documents out of one sequence.
+NEAR_BITS = 12
 WORD = re.compile(r"\S+\s*")
 
 
@@ -73,6 +79,15 @@ def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, cap
     return placed
 
 
+def near_copies(texts: list[str]) -> np.ndarray:
+    """The number of each text's group of near copies, from 0."""
+    codes, own = np.unique(np.array([simhash.fingerprint(t.lower().encode()) for t in texts], np.uint64), return_inverse=True)
+    groups = np.arange(len(codes))
+    for at, near in simhash.spanning_forest(codes, np.empty((0, len(codes)), np.int8), NEAR_BITS):
+        groups[near] = groups[at]  # links start from a text that has its group
+    return groups[own]
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows to pack at once."""
     held: list[pa.RecordBatch] = []
@@ -103,13 +118,12 @@ def pack(
 
     A piece has the document's ``id``, the ``start`` and ``end`` of its text in
     code points, ``words`` and ``text``.  ``cluster`` tells which documents are
-    duplicates; without it, those are whose texts are equal but for case.
+    duplicates; without it, those are whose SimHash fingerprints are linked by
+    steps of at most ``NEAR_BITS`` bits.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    cluster = F.xxhash64(F.lower(text)) if cluster is None else cluster
-    rows = docs.select(
-        F.col(id_column).alias("id"), F.col(source_column).alias("source"), cluster.alias("cluster"), text.alias("text")
-    )
+    given = [] if cluster is None else [cluster.alias("cluster")]
+    rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), *given, text.alias("text"))
     # tasks get their rows in the order of the files, so dealing them out doesn't mix a window
     rows = rows.repartition("id", "text").sortWithinPartitions(F.xxhash64("id", "source", "text"))
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -120,10 +134,11 @@ def pack(
             texts = window.column("text").to_pylist()
             pieces = [(row, *piece) for row, t in enumerate(texts) for piece in cut(t, capacity)]
             row, start, end, words = np.array(pieces, np.int64).T
-            source, cluster = (
-                pd.factorize(window.column(c).to_pandas(), use_na_sentinel=False)[0][row] for c in ("source", "cluster")
+            source, *cluster = (
+                pd.factorize(window.column(c).to_pandas(), use_na_sentinel=False)[0] for c in ("source", "cluster")[: 1 + len(given)]
             )
-            placed = best_fit(words, source, cluster, capacity)
+            copies = cluster[0] if given else near_copies(texts)
+            placed = best_fit(words, source[row], copies[row], capacity)
             order = np.argsort(placed, kind="stable")
             edges = np.searchsorted(placed[order], np.arange(placed.max() + 2))
             fields = {

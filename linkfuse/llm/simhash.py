@@ -85,7 +85,7 @@ def _block_keys(max_bits: int) -> list[int]:
     return [int(np.uint64(x | y).view(np.int64)) for x, y in combinations(blocks, 2)]
 
 
-def _forest(codes: np.ndarray, table: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
+def spanning_forest(codes: np.ndarray, table: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Positions of a spanning forest of the links among ``codes``.
 
     Walks from fingerprint to linked fingerprint; each that is reached leaves
@@ -133,7 +133,7 @@ def fingerprint_links(codes: DataFrame, max_bits: int = 3) -> DataFrame:
             a, b = [], []
             for k in np.flatnonzero(np.diff(edges) > 1):
                 start, end = edges[k], edges[k + 1]
-                for x, y in _forest(values[start:end], table[:, start:end], max_bits):
+                for x, y in spanning_forest(values[start:end], table[:, start:end], max_bits):
                     a.append(start + x)
                     b.append(start + y)
             pairs = [nodes.take(pa.array(x, pa.int64())) for x in (a, b)]

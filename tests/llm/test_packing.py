@@ -60,6 +60,18 @@ def test_sources_stored_one_after_the_other_share_sequences(spark):
     assert packing.pack(rows, "id", "source", "text", capacity=9).count() < 1.2 * packing.WINDOW_ROWS
 
 
+def test_near_copies_from_different_sources_lie_apart(spark):
+    rng = random.Random(5)
+    words = [f"w{rng.randrange(5000)}" for _ in range(200)]
+    changed = ["other" if i in (50, 120, 121) else w for i, w in enumerate(words)]
+    unlike = [f"w{rng.randrange(5000)}" for _ in range(200)]
+    texts = [" ".join(t) for t in (words, changed, unlike)]
+    a, b, c = packing.near_copies(texts)
+    assert a == b != c
+    docs = spark.createDataFrame([(i, f"s{i}", t) for i, t in enumerate(texts[:2])], "id long, source string, text string").coalesce(1)
+    assert packing.pack(docs, "id", "source", "text", capacity=1000).count() == 2
+
+
 def test_windows_hold_every_row(monkeypatch, spark):
     monkeypatch.setattr(packing, "WINDOW_ROWS", 7)
     monkeypatch.setattr(packing, "WINDOW_BYTES", 40)
