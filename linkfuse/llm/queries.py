@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfuse.llm import (
-    embedding_links, language_model, licenses, mixing, packing, quality, secrets, simhash, token_counts, top_k, vectors,
+    embedding_links, language_model, licenses, mixing, packing, pieces, quality, secrets, simhash, token_counts, top_k, vectors,
 )
 
 
+def _piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
@@ -85,11 +89,21 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tokenizer is the 32,000-piece model in the folder that ``TOKENIZER_DIR`` names.
     """
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    counts = token_counts.count_tokens(documents(spark, data_dir), "doc_id", "text", model)
+    counts = token_counts.count_tokens(documents(spark, data_dir), "doc_id", "text", _piece_model())
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids under the 32,000-piece model, and of the text that they decode to."""
+    ids = pieces.encode(documents(spark, data_dir), "doc_id", "text", _piece_model())
+    digests = ids.select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids",
+    )
+    decoded = pieces.decode(digests, "ids", _piece_model())
+    return decoded.withColumn("ids", F.sha2("ids", 256)).withColumnRenamed("ids", "decoded_sha256")
+
+
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
