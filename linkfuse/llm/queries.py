@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfuse.llm import (
-    embedding_links, language_model, licenses, mixing, packing, pieces, quality, secrets, simhash, token_counts, top_k, vectors,
+    embedding_links, language_model, lexical, licenses, mixing, packing, pieces, quality, secrets, simhash, token_counts, top_k, vectors,
 )
 
 
@@ -130,3 +130,10 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = lexical.search(documents(spark, data_dir), "doc_id", "text", items, "item_id", "text", k=10)
+    return found.withColumnsRenamed({"query_id": "item_id", "id": "doc_id"})
