@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkfuse.llm import (
-    embedding_links, language_model, lexical, licenses, mixing, packing, pieces, quality, secrets, simhash, token_counts, top_k, vectors,
+    embedding_links, language_model, lexical, licenses, mixing, negatives, packing, pieces, quality, secrets, simhash, token_counts,
+    top_k, vectors,
 )
 
 
@@ -108,11 +109,15 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+def _steps(rows: DataFrame) -> DataFrame:
+    """Embeddings in whole steps of 1/256; null where one can't be."""
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return rows.withColumn("steps", F.when(vectors.is_whole(F.col("embedding")), steps)).drop("embedding")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five embeddings that score highest with each fiftieth one, by inner product in steps of 1/256."""
-    whole = vectors.is_whole(F.col("embedding"))
-    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
-    rows = embeddings(spark, data_dir).select("vec_id", F.when(whole, steps).alias("steps"))
+    rows = _steps(embeddings(spark, data_dir))
     found = top_k.top_k(rows, "vec_id", "steps", F.col("vec_id") % 50 == 0, k=5)
     return found.withColumnRenamed("id", "vec_id")
 
@@ -137,3 +142,16 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     found = lexical.search(documents(spark, data_dir), "doc_id", "text", items, "item_id", "text", k=10)
     return found.withColumnsRenamed({"query_id": "item_id", "id": "doc_id"})
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five positives of every fiftieth embedding.
+
+    They score half to 95% of what the positive does, by inner product in steps of 1/256.
+    The labels of every seventh embedding are shifted by one, as noise to train against.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _steps(embeddings(spark, data_dir)).withColumn("label", label)
+    return negatives.hard_negatives(
+        rows, "vec_id", "steps", "label", F.col("vec_id") % 50 == 0, positives=5, negatives=3, least_percent=50, most_percent=95
+    )
