@@ -32,6 +32,7 @@ A null text is an empty text, without findings.  Positions count code points.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +91,20 @@ ur us ut va ve wa wi xc xt yp ys yt
 SPAN = "array<struct<start:int,end:int,kind:string,secret:string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value taken once, however often it is used; costly ones would be taken each time."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each value joined with all before it, in about log n passes; ``join`` gets null where there are none."""
+
+    def double(done: Column, step: Column) -> Column:
+        return F.transform(done, lambda x, at: join(x, F.get(done, at - F.pow(F.lit(2), step).cast("int"))))
+
+    return _let(values, lambda v: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(v))) - 1), v, double))
+
+
 def _matches(text: Column, pattern: str, group: int, kind: str) -> Column:
     """All non-overlapping matches with their places.
 
@@ -99,25 +114,34 @@ def _matches(text: Column, pattern: str, group: int, kind: str) -> Column:
     regex = F.lit(pattern)
     whole = F.regexp_extract_all(text, regex, F.lit(0))
     secret = F.regexp_extract_all(text, regex, F.lit(group)) if group else whole
-    parts = F.arrays_zip(whole.alias("whole"), secret.alias("secret"), F.split(text, pattern, -1).alias("gap"))
+    lengths = F.zip_with(
+        F.arrays_zip(whole.alias("whole"), secret.alias("secret")), F.split(text, pattern, -1),
+        lambda part, gap: F.struct(
+            (F.length(gap) + F.length(part["whole"])).alias("end"), F.length(part["whole"]).alias("size"), part["secret"].alias("secret")
+        ),
+    )
+    parts = F.filter(lengths, lambda part: part["size"].isNotNull())  # the last gap has no match after it
+
+    def place(parts: Column) -> Column:
+        ends = _running(F.transform(parts, lambda part: part["end"]), lambda x, before: x + F.coalesce(before, F.lit(0)))
+        return F.zip_with(
+            parts, ends, lambda part, end: F.struct(
+                (end - part["size"]).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["secret"].alias("secret")
+            )
+        )
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["whole"])
-        found = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["secret"].alias("secret"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(found)).alias("spans"))
+    found = _let(parts, place)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
 
-    nothing = F.array().cast(SPAN)
-    found = F.aggregate(
-        F.slice(parts, F.lit(1), F.size(whole)), F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda d: d["spans"]
-    )
-    return F.when(text.rlike(pattern), found).otherwise(nothing)
 
+def _below(value: Column) -> Column:
+    """Chance of a standard normal value below ``value`` (Börjesson and Sundberg; within 0.3% far out, too)."""
 
-def _below(z: Column) -> Column:
-    """Chance of a standard normal value below ``z`` (Börjesson and Sundberg; within 0.3% far out, too)."""
-    tail = F.exp(-z * z / 2) / (2 * math.pi) ** 0.5 / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
-    return F.when(z < 0, tail).otherwise(1 - tail)
+    def chance(z: Column) -> Column:
+        tail = F.exp(-z * z / 2) / (2 * math.pi) ** 0.5 / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
+        return F.when(z < 0, tail).otherwise(1 - tail)
+
+    return _let(value, chance)
 
 
 def _neighbours(signs: Column) -> Column:
@@ -125,8 +149,9 @@ def _neighbours(signs: Column) -> Column:
     return F.zip_with(signs, F.slice(signs, 2, 1 << 30), lambda x, y: F.concat(x, y))
 
 
-def _number(pairs: Column, wanted: list[str]) -> Column:
-    return F.size(F.filter(pairs, lambda p: p.isin(wanted))).cast("double")
+def _numbers(pairs: Column, **wanted: list[str]) -> Column:
+    """How many of the pairs are among those listed under each name."""
+    return _let(pairs, lambda p: F.struct(*(F.size(F.filter(p, lambda x: x.isin(own))).cast("double").alias(k) for k, own in wanted.items())))
 
 
 def _excess(found: Column, of: Column, share: float) -> Column:
@@ -155,34 +180,41 @@ def _tested(span: Column, name: str) -> Column:
         spread = F.sqrt(usual * (1 - e["two"]) + n * (n - 1) * (n - 2) * (e["three"] - e["two"] * e["two"]))
         even = ((squares - n) / 2 - usual) / spread
 
-        classes = _neighbours(F.split(F.translate(value, DIGITS + LOWER + UPPER, "0" * 10 + "a" * 26 + "A" * 26), ""))
-        changed = _excess(_number(classes, CHANGES), _number(classes, ALIKE + CHANGES), USUAL_CHANGES)
-        common = _excess(
-            _number(_neighbours(F.split(F.lower(value), "")), COMMON_PAIRS), _number(classes, LETTERS), USUAL_COMMON
-        )
-        unlike = (even - changed + common) / 3**0.5
-
-        high = F.transform(places, lambda x: (x > size / 2).cast("int"))
-        above = F.aggregate(high, F.lit(0.0), lambda s, x: s + x)
-        changes = F.aggregate(
-            F.zip_with(high, F.slice(high, 2, 1 << 30), lambda x, y: F.coalesce(F.abs(x - y), F.lit(0))), F.lit(0.0), lambda s, x: s + x
+        classes = _numbers(
+            _neighbours(F.split(F.translate(value, DIGITS + LOWER + UPPER, "0" * 10 + "a" * 26 + "A" * 26), "")),
+            changed=CHANGES, alike=ALIKE, letters=LETTERS,
         )
-        mean_runs = 2 * above * (n - above) / n
-        runs = (changes - mean_runs) / F.sqrt(F.greatest(mean_runs * (mean_runs - 1) / (n - 1), F.lit(0.01)))
-
-        mean = F.aggregate(places, F.lit(0.0), lambda s, x: s + x) / n
-        variance = F.aggregate(places, F.lit(0.0), lambda s, x: s + F.pow(x - mean, 2))
-        products = F.aggregate(
-            F.zip_with(places, F.slice(places, 2, 1 << 30), lambda x, y: F.coalesce((x - mean) * (y - mean), F.lit(0.0))),
-            F.lit(0.0), lambda s, x: s + x,
+        common = _numbers(_neighbours(F.split(F.lower(value), "")), common=COMMON_PAIRS)["common"]
+        unlike = even + _let(
+            classes, lambda c: _excess(common, c["letters"], USUAL_COMMON) - _excess(c["changed"], c["alike"] + c["changed"], USUAL_CHANGES)
         )
-        serial = products / F.greatest(variance, F.lit(0.01)) * F.sqrt(n)
 
-        ordered = 2 * _below(-F.greatest(F.abs(runs), F.abs(serial))) * 2 < ORDERED_P
-        power = F.floor(F.least(-10 * F.log10(F.greatest(_below(unlike), F.lit(10.0**-LEAST_POWER))), F.lit(10.0 * LEAST_POWER)))
+        def order(t: Column) -> Column:
+            """The greater of the normal scores of runs and of serial correlation."""
+            mean_runs = 2 * t["above"] * (n - t["above"]) / n
+            runs = (t["changes"] - mean_runs) / F.sqrt(F.greatest(mean_runs * (mean_runs - 1) / (n - 1), F.lit(0.01)))
+            mean = t["sum"] / n
+            variance = t["squares"] - t["sum"] * mean
+            products = t["products"] - mean * (2 * t["sum"] - t["first"] - t["last"]) + (n - 1) * mean * mean
+            return F.greatest(F.abs(runs), F.abs(products / F.greatest(variance, F.lit(0.01)) * F.sqrt(n)))
+
+        def add(t: Column, x: Column) -> Column:
+            high, other = (x > size / 2).cast("double"), (t["last"] > size / 2).cast("double")
+            return F.struct(
+                F.coalesce(t["first"], x).alias("first"), x.alias("last"), (t["sum"] + x).alias("sum"), (t["squares"] + x * x).alias("squares"),
+                (t["products"] + F.coalesce(t["last"] * x, F.lit(0.0))).alias("products"), (t["above"] + high).alias("above"),
+                (t["changes"] + F.coalesce(F.abs(high - other), F.lit(0.0))).alias("changes"),
+            )
+
+        nothing, zero = F.lit(None).cast("double"), F.lit(0.0)
+        start = F.struct(
+            nothing.alias("first"), nothing.alias("last"), *(zero.alias(c) for c in ("sum", "squares", "products", "above", "changes"))
+        )
+        ordered = 2 * _below(-F.aggregate(places, start, add, order)) * 2 < ORDERED_P
+        power = F.floor(F.least(-10 * F.log10(F.greatest(_below(unlike / 3**0.5), F.lit(10.0**-LEAST_POWER))), F.lit(10.0 * LEAST_POWER)))
         return F.when(ordered, F.lit(-1)).otherwise(power.cast("int"))
 
-    power = F.transform(F.array(encoding), measure)[0]
+    power = _let(encoding, measure)
     return F.struct(*(span[k] for k in ("start", "end", "kind", "secret")), power.alias(name))
 
 
@@ -244,24 +276,33 @@ def find_secrets(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
     return found.select("id", _spans(F.col("base"), F.col("random"), _thresholds(found)).alias("spans"))
 
 
+def _marked(text: Column, spans: Column, mark: str) -> Column:
+    """A text with ``mark`` for the secret of each span; spans may overlap."""
+
+    def cut(whole: Column, reached: Column) -> Column:
+        """``whole`` has four bytes for each character, so that any part of it is found at once."""
+
+        def part(start: Column, end: Column) -> Column:
+            return F.decode(F.substring(whole, 4 * start + 1, 4 * (end - start)), "UTF-32")
+
+        def mark_one(span: Column, done: Column) -> Column:
+            start = F.greatest(span["end"] - F.length(span["secret"]), done)
+            return F.when(span["end"] > done, F.concat(part(done, start), F.lit(mark))).otherwise(F.lit(""))
+
+        marked = F.zip_with(spans, F.slice(reached, F.lit(1), F.size(spans)), mark_one)
+        rest = F.transform(F.slice(reached, -1, 1), lambda done: part(done, F.length(text)))
+        return F.array_join(F.concat(marked, rest), "")
+
+    reached = F.concat(F.array(F.lit(0)), _running(F.transform(spans, lambda s: s["end"]), F.greatest))
+    return _let(F.encode(text, "UTF-32"), lambda whole: _let(reached, lambda before: cut(whole, before)))
+
+
 def redact(docs: DataFrame, text_column: str, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret replaced by ``mark``; all else is as it was."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     thresholds = _thresholds(docs.select(_candidates(text).alias("random")))
 
-    def cut(done: Column, span: Column) -> Column:
-        start = F.greatest(span["end"] - F.length(span["secret"]), done["at"])
-        new = F.concat(done["text"], F.substring(done["all"], done["at"] + 1, start - done["at"]), F.lit(mark))
-        inside = span["end"] <= done["at"]
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"), F.when(inside, done["text"]).otherwise(new).alias("text"), done["all"].alias("all")
-        )
-
     row = docs.select(F.struct("*").alias("row"), text.alias("text"))
     row = row.select("row", "text", _spans(_base(F.col("text")), _candidates(F.col("text")), thresholds).alias("spans"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"), F.col("text").alias("all"))
-    clean = F.aggregate(
-        "spans", start, cut, lambda d: F.concat(d["text"], F.substring(d["all"], d["at"] + 1, F.lit(1 << 30)))
-    )
-    new = F.when(F.size("spans") == 0, F.col("row")[text_column]).otherwise(clean)
+    new = F.when(F.size("spans") == 0, F.col("row")[text_column]).otherwise(_marked(F.col("text"), F.col("spans"), mark))
     return row.select(*(new.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import time
 
 from linkfuse.llm import secrets
 
@@ -99,3 +100,23 @@ def test_redaction_leaves_no_secret_and_all_else(spark):
     ]
     assert secrets.redact(docs.limit(0), "text").count() == 0
     assert secrets.find_secrets(docs.limit(0), "doc_id", "text").count() == 0
+
+
+def test_long_strings_and_many_secrets_take_linear_time(spark):
+    rng = random.Random(11)
+    signs = string.ascii_letters + string.digits + "+/"
+    hashes = lambda n, end: end.join("".join(rng.choices("0123456789abcdef", k=64)) for _ in range(n))  # made up for the test
+
+    def seconds(texts: list[str]) -> float:
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        began = time.monotonic()
+        found = {r["id"]: sum(s["kind"] == secrets.HEX for s in r["spans"]) for r in secrets.find_secrets(docs, "doc_id", "text").collect()}
+        clean = {r["doc_id"]: r["text"] for r in secrets.redact(docs, "text").collect()}
+        assert found[1] == clean[1].count("[secret]") == texts[1].count("\n") + 1
+        assert found[2] == clean[2].count("[secret]") == texts[2].count(" ") + 1
+        return time.monotonic() - began
+
+    texts = lambda n: ["".join(rng.choices(signs, k=n * 10)), hashes(n // 10, "\n"), hashes(n // 10, " ")]
+    seconds(texts(100))
+    short, long = seconds(texts(2_000)), seconds(texts(20_000))
+    assert long < 20 * short, (short, long)
