@@ -37,31 +37,32 @@ def _parts(weights: np.ndarray, classes: int) -> list[np.ndarray]:
     return [p.reshape(s) for p, s in zip(np.split(weights, cuts), shapes)]
 
 
-def _lanes(sequences: Sequence[np.ndarray], start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Last and next class and the sequence's number by step and lane, and each lane's length, longest first."""
-    loads = [(0, lane) for lane in range(min(LANES, len(sequences)))]
-    members: list[list[int]] = [[] for _ in loads]
-    for i in sorted(range(len(sequences)), key=lambda i: -len(sequences[i])):
-        load, lane = heapq.heappop(loads)
-        members[lane].append(i)
-        heapq.heappush(loads, (load + len(sequences[i]), lane))
-    members = [members[lane] for _, lane in sorted(loads, reverse=True)]
-    lengths = np.array([sum(len(sequences[i]) for i in m) for m in members])
-    last, following, owner = (np.full((lengths[0], len(members)), fill) for fill in (start, 0, 0))
-    for lane, own in enumerate(members):
-        joint = np.concatenate([sequences[i] for i in own])
-        following[: len(joint), lane] = joint
-        last[1 : len(joint), lane] = joint[:-1]
-        sizes = [len(sequences[i]) for i in own]
-        last[np.cumsum([0, *sizes[:-1]]), lane] = start
-        owner[: len(joint), lane] = np.repeat(own, sizes)
-    return last, following, owner, lengths
-
-
-def _windows(lengths: np.ndarray, size: int) -> Iterator[tuple[slice, int]]:
-    """Runs of steps, each with the number of lanes that go on for all or part of it."""
-    for start in range(0, int(lengths[0]), size):
-        yield slice(start, min(start + size, int(lengths[0]))), int((lengths > start).sum())
+class Lanes:
+    """Sequences laid end to end over lanes; memory grows with their words alone, however uneven they are."""
+
+    def __init__(self, sequences: Sequence[np.ndarray], start: int):
+        loads = [(0, lane) for lane in range(min(LANES, len(sequences)))]
+        members: list[list[int]] = [[] for _ in loads]
+        for i in sorted(range(len(sequences)), key=lambda i: -len(sequences[i])):
+            load, lane = heapq.heappop(loads)
+            members[lane].append(i)
+            heapq.heappush(loads, (load + len(sequences[i]), lane))
+        members = [members[lane] for _, lane in sorted(loads, reverse=True)]
+        order = np.concatenate(members)
+        sizes = np.array([len(sequences[i]) for i in order])
+        self.following = np.concatenate([sequences[i] for i in order]).astype(np.int32)
+        self.last = np.roll(self.following, 1)
+        self.last[np.cumsum(sizes) - sizes] = start
+        self.owner = np.repeat(order.astype(np.int32), sizes)
+        self.lengths = np.array([sum(len(sequences[i]) for i in own) for own in members])
+
+    def windows(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of the words by step and lane, for the lanes that go on, and whether the lane still has a word there."""
+        firsts = np.cumsum(self.lengths) - self.lengths
+        for start in range(0, int(self.lengths[0]), size):
+            lanes = int((self.lengths > start).sum())
+            steps = np.arange(start, min(start + size, int(self.lengths[0])))[:, None]
+            yield firsts[:lanes] + np.minimum(steps, self.lengths[:lanes] - 1), steps < self.lengths[:lanes]
 
 
 def _forward(parts: list[np.ndarray], last: np.ndarray, state: np.ndarray) -> tuple[list[tuple], np.ndarray]:
@@ -96,11 +97,10 @@ class Trainer:
         self.updates = 0
 
     def learn(self, sequences: Sequence[np.ndarray]) -> None:
-        last, following, _, lengths = _lanes(sequences, self.classes)
-        state = np.zeros((last.shape[1], UNITS), np.float32)
-        for steps, lanes in _windows(lengths, WINDOW):
-            inside = np.arange(steps.start, steps.stop)[:, None] < lengths[:lanes]
-            state = self._update(last[steps, :lanes], following[steps, :lanes], inside, state[:lanes])
+        lanes = Lanes(sequences, self.classes)
+        state = np.zeros((len(lanes.lengths), UNITS), np.float32)
+        for places, inside in lanes.windows(WINDOW):
+            state = self._update(lanes.last[places], lanes.following[places], inside, state[: places.shape[1]])
 
     def _update(self, last: np.ndarray, following: np.ndarray, inside: np.ndarray, state: np.ndarray) -> np.ndarray:
         parts = _parts(self.weights, self.classes)
@@ -150,14 +150,13 @@ class Trainer:
 def log_likelihoods(weights: np.ndarray, classes: int, sequences: Sequence[np.ndarray]) -> np.ndarray:
     """Natural log probability of each whole sequence."""
     parts = _parts(weights.astype(np.float32), classes)
-    last, following, owner, lengths = _lanes(sequences, classes)
-    state = np.zeros((last.shape[1], UNITS), np.float32)
+    lanes = Lanes(sequences, classes)
+    state = np.zeros((len(lanes.lengths), UNITS), np.float32)
     totals = np.zeros(len(sequences))
-    for steps, lanes in _windows(lengths, WINDOW):
-        _, states = _forward(parts, last[steps, :lanes], state[:lanes])
+    for places, inside in lanes.windows(WINDOW):
+        _, states = _forward(parts, lanes.last[places], state[: places.shape[1]])
         state = states[-1]
-        real = np.flatnonzero((np.arange(steps.start, steps.stop)[:, None] < lengths[:lanes]).ravel())
-        shares = _shares(parts, states)
-        found = np.log(shares[np.arange(len(shares)), following[steps, :lanes].ravel()] / shares.sum(1))[real]
-        totals += np.bincount(owner[steps, :lanes].ravel()[real], found, len(sequences))
+        shares, real = _shares(parts, states), inside.ravel()
+        found = np.log(shares[np.arange(len(shares)), lanes.following[places].ravel()] / shares.sum(1))[real]
+        totals += np.bincount(lanes.owner[places].ravel()[real], found, len(sequences))
     return totals

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -42,6 +43,19 @@ def test_likelihood_does_not_depend_on_the_other_sequences():
     assert np.allclose(together[:40], alone, rtol=1e-4)
 
 
+def test_one_long_sequence_needs_no_more_memory_than_its_words():
+    rng = np.random.default_rng(2)
+    long = rng.integers(0, 9, 100_000).astype(np.uint8)
+    sequences = [long, *(rng.integers(0, 9, 20).astype(np.uint8) for _ in range(1000))]
+    weights = gru.initial(9, np.full(9, 1 / 9))
+    tracemalloc.start()
+    together = gru.log_likelihoods(weights, 9, sequences)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 50e6
+    assert np.isclose(together[0], gru.log_likelihoods(weights, 9, [long])[0], rtol=1e-4)
+
+
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "TABLE_SIZE", 60)
     rng = random.Random(3)
