@@ -134,7 +134,7 @@ def hard_negatives(
     other labels that score from ``least_percent`` to ``most_percent`` of the positive's score.
     """
     vector = F.col(vector_column)
-    usable = is_whole(vector) & (F.size(vector) > 0) & F.col(id_column).isNotNull() & F.col(label_column).isNotNull()
+    usable = is_whole(vector) & F.col(id_column).isNotNull() & F.col(label_column).isNotNull()
     points = stored(
         rows.where(usable).select(
             F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"),

@@ -1,15 +1,14 @@
 """Exact top-k search by inner product, with ball trees and branch and bound.
 
-Vectors are dealt over shards of about ``SHARD_ROWS`` rows, and queries over
-blocks, so a task holds one shard and one block at a time.  It builds a ball
-tree over the shard.  No vector in a ball scores more than the query's product
-with the centre plus the query's length times the radius; nodes are opened in
-the order of that bound, and the search ends where it falls below the k-th
-score found.
+Vectors are dealt over shards of about ``SHARD_ROWS`` rows.  A task builds one ball
+tree over each of its shards and then searches it for all queries, which stream by.
+No vector in a ball scores more than the query's product with the centre plus the
+query's length times the radius; nodes are opened in the order of that bound, and the
+search ends where it falls below the k-th score found.
 
-That score is shared between shards: each query is first searched in the shard
-that holds its own row, and the k-th score found there is where the search of
-all other shards starts.
+That score is shared between shards: each query is first searched in a small sample
+of the vectors, and the k-th score found there is where the search of every shard
+starts.  The sample only saves work; answers come from the shards alone.
 
 Vectors hold whole numbers and scores are exact.  Equal scores go to the
 smaller id.  Vectors that are null or hold nulls take no part, vectors of
@@ -20,18 +19,20 @@ answers.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkfuse.llm.shards import SHARD_ROWS, ask_all
 from linkfuse.llm.vectors import is_whole, matrix
 from linkfuse.session import stored
 
-SHARD_ROWS = 16_384
-QUERY_ROWS = 4_096
 LEAF_ROWS = 128
+#: Components of all vectors in the sample that is broadcast.
+SAMPLE_VALUES = 1 << 19
 
 
 class BallTree:
@@ -99,28 +100,46 @@ class BallTree:
         return best
 
 
-def _search(k: int, points: DataFrame, queries: DataFrame) -> DataFrame:
-    """``query_id, id, score``: answers of each shard to the queries of each block that comes to it."""
+def _tree(points: pa.Table) -> BallTree:
+    return BallTree(points.column("id").to_numpy(), matrix(points.column("vector"), points.column("size")[0].as_py()))
 
-    def answer(key: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, int]] = []
-        if shard.num_rows and block.num_rows:
-            size = key[0].as_py()
-            tree = BallTree(shard.column("id").to_numpy(), matrix(shard.column("vector"), size))
-            asked = matrix(block.column("vector"), size)
-            floors = zip(block.column("floor").to_pylist(), block.column("floor_id").to_pylist())
-            ids = block.column("id").to_pylist()
-            for start in range(0, len(asked), 256):
-                part = asked[start : start + 256]
-                for query_id, query, bounds, (score, other) in zip(ids[start:], part, tree.bounds(part), floors):
-                    floor = (-np.inf, 0) if score is None else (score, -other)
-                    found += [(query_id, -i, s) for s, i in tree.search(query_id, query, bounds, k, floor)]
-        columns = np.array(found, np.int64).reshape(-1, 3).T
-        return pa.table(dict(zip(("query_id", "id", "score"), map(pa.array, columns))))
 
-    keys = ("size", "shard", "block")
-    queries = queries.toDF(*queries.columns)  # columns of their own, as both sides come from one table
-    return points.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(answer, "query_id long, id long, score long")
+def _answers(tree: BallTree, asked: pa.Table, k: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Each query's id and up to ``k`` pairs of score and negative id that reach its floor."""
+    queries = matrix(asked.column("vector"), tree.points.shape[1])
+    floors = zip(*(asked.column(c).to_pylist() if c in asked.column_names else [None] * len(queries) for c in ("floor", "floor_id")))
+    ids = asked.column("id").to_pylist()
+    for start in range(0, len(queries), 256):
+        part = queries[start : start + 256]
+        for query_id, query, bounds, (score, other) in zip(ids[start:], part, tree.bounds(part), floors):
+            yield query_id, tree.search(query_id, query, bounds, k, (-np.inf, 0) if score is None else (score, -other - 1))
+
+
+def _search(tree: BallTree, asked: pa.Table, k: int) -> pa.Table:
+    found = [(query_id, -i, score) for query_id, best in _answers(tree, asked, k) for score, i in best]
+    columns = np.array(found, np.int64).reshape(-1, 3).T
+    return pa.table(dict(zip(("query_id", "id", "score"), map(pa.array, columns))))
+
+
+def _with_floors(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """``queries`` with the score and id of the ``k``-th best vector of a sample, null where it has fewer."""
+    values, most = points.agg(F.sum(F.col("size").cast("long")), F.max("size")).first()
+    share = -(-(values or 0) // SAMPLE_VALUES) or 1
+    chosen = points.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(share)) == 0)
+    sample = queries.sparkSession.sparkContext.broadcast(chosen.limit(2 * SAMPLE_VALUES // max(1, most or 0)).toArrow())
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = sample.value.column("size").to_numpy()
+        trees = {size: _tree(sample.value.filter(sizes == size)) for size in np.unique(sizes).tolist()}
+        for batch in batches:
+            for size in np.unique(batch.column("size")).tolist():
+                part = pa.Table.from_batches([batch]).filter(np.asarray(batch.column("size")) == size)
+                found = [best[0] if len(best) == k else (None, None) for _, best in _answers(trees[size], part, k)] if size in trees else []
+                found = found or [(None, None)] * len(part)
+                part = part.append_column("floor", pa.array([score for score, _ in found], pa.int64()))
+                yield from part.append_column("floor_id", pa.array([i if i is None else -i for _, i in found], pa.int64())).to_batches()
+
+    return queries.mapInArrow(look, "id long, vector array<long>, size int, floor long, floor_id long")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -139,22 +158,10 @@ def top_k(rows: DataFrame, id_column: str, vector_column: str, is_query: Column,
         F.size(vector).alias("size"), F.coalesce(is_query, F.lit(False)).alias("asks"),
     )
     whole = stored(whole, "vectors")
-    n, asking = whole.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    shards, blocks = -(-n // SHARD_ROWS) or 1, -(-asking // QUERY_ROWS) or 1
-    shard, block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.xxhash64("id", F.lit("block")), F.lit(blocks))
-    points = whole.select("id", "vector", "size", shard.alias("shard"))
-    queries = whole.where("asks").select("id", "vector", "size", shard.alias("home"), block.alias("block"))
-    everywhere = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-
-    unknown = (F.lit(None).cast("long").alias("floor"), F.lit(None).cast("long").alias("floor_id"))
-    at_home = queries.select("id", "vector", "size", F.col("home").alias("shard"), "block", *unknown)
-    first = stored(_best(_search(k, everywhere, at_home), k), "first-answers")
-    if shards == 1:
-        return first.select("query_id", "rank", "id", "score")
-    floors = first.where(F.col("rank") == k).select(
-        F.col("query_id").alias("id"), F.col("score").alias("floor"), F.col("id").alias("floor_id")
+    points, queries = whole.drop("asks"), whole.where("asks").drop("asks")
+    shards = -(-whole.count() // SHARD_ROWS) or 1
+    found = ask_all(
+        points, _with_floors(queries, points, k), shards, _tree, lambda tree, asked: _search(tree, asked, k),
+        "query_id long, id long, score long",
     )
-    away = queries.join(floors.distinct(), "id", "left").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
-    away = away.where("shard <> home").select("id", "vector", "size", "shard", "block", "floor", "floor_id")
-    others = _search(k, everywhere, away)
-    return _best(first.drop("rank").union(others), k).select("query_id", "rank", "id", "score")
+    return _best(found, k).select("query_id", "rank", "id", "score")

@@ -16,4 +16,5 @@ def is_whole(vector: Column) -> Column:
 
 def matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
     """Vectors of one size as the rows of a matrix."""
-    return np.concatenate([c.flatten().to_numpy() for c in column.chunks] or [np.zeros(0)]).reshape(-1, size)
+    values = np.concatenate([c.flatten().to_numpy() for c in column.chunks] or [np.zeros(0)])
+    return values.reshape(len(column), size)

@@ -9,13 +9,13 @@ import pytest
 
 from linkfuse.llm import negatives, queries
 
-ODD = [(1001, None, 1), (1002, [0.5, None], 1), (1003, [float("nan")] * 3, 2), (1004, [float("inf"), 0.0, 0.0], 2), (1050, [], 1), (1100, [0.5, 0.25], 1), (1101, [0.5, 0.5], 1)]
+ODD = [(1001, None, 1), (1002, [0.5, None], 1), (1003, [float("nan")] * 3, 2), (1004, [float("inf"), 0.0, 0.0], 2), (1050, [], 1), (1051, [], 1), (1052, [], 2), (1100, [0.5, 0.25], 1), (1101, [0.5, 0.5], 1)]
 
 
 def plain_negatives(rows: list[tuple]) -> set[tuple]:
     whole = [
         (i, [math.floor(256 * x) for x in v], (label + 1) % 10 if i % 7 == 0 else label)
-        for i, v, label in rows if label is not None and v and all(x is not None and math.isfinite(x) for x in v)
+        for i, v, label in rows if label is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)
     ]
     found = set()
     for anchor, query, label in whole:

@@ -13,13 +13,13 @@ ODD = [(900, None), (901, [1.0, None, 2.0]), (902, [float("nan")] * 3), (903, [f
 
 def test_top_k_matches_all_scores(spark, monkeypatch):
     monkeypatch.setattr(top_k, "SHARD_ROWS", 130)
-    monkeypatch.setattr(top_k, "QUERY_ROWS", 17)
+    monkeypatch.setattr(top_k, "SAMPLE_VALUES", 90)
     rng = np.random.default_rng(2)
     points = rng.integers(-20, 20, (600, 3))
     points[200:400] = points[0]  # ties and copies
     rows = [(int(i), v.tolist(), "x") for i, v in zip(rng.permutation(600), points)]
     schema = "vec_id long, vector array<double>, score string"
-    table = spark.createDataFrame([(i, [float(x) for x in v], s) for i, v, s in rows] + [(i, v, "") for i, v in ODD] + [(905, [1.0, 2.0], "")], schema)
+    table = spark.createDataFrame([(i, [float(x) for x in v], s) for i, v, s in rows] + [(i, v, "") for i, v in ODD] + [(905, [1.0, 2.0], ""), (910, [], ""), (911, [], "")], schema)
     found = top_k.top_k(table, "vec_id", "vector", F.col("vec_id") % 5 == 0, 4)
     got: dict[int, list] = {}
     for r in found.orderBy("query_id", "rank").collect():
@@ -29,6 +29,7 @@ def test_top_k_matches_all_scores(spark, monkeypatch):
         if q % 5 == 0:
             scores = sorted((-int(np.dot(v, w)), i) for i, w, _ in rows if i != q)[:4]
             expected[q] = [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
+    expected |= {910: [(1, 904, 0), (2, 911, 0)]}  # empty vectors score zero with each other
     assert got == expected
     few = top_k.top_k(table.where("vec_id < 3"), "vec_id", "vector", F.col("vec_id") >= 0, 5)
     assert few.count() == 6
