@@ -115,13 +115,13 @@ def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     lines = spark.read.text(path).select(
         "value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
     )
-    first = (
-        lines.where("file_block_start = 0")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line").alias("header"))
-    )
-    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files"))
-    return [row["files"] for row in groups.orderBy("header").collect()]  # Spark's driver lists a read's files anyway
+    encoded = F.regexp_replace("file_path", r"\+", "%2B")  # a plus sign stands for itself in a path
+    path_text = F.regexp_replace(F.url_decode(encoded), r"([\\*?{}\[\]])", r"\\$1")  # names are no patterns
+    first = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for header, file in first.select("header", path_text).collect():  # Spark's driver lists a read's files anyway
+        groups.setdefault(header, []).append(file)
+    return [sorted(groups[header]) for header in sorted(groups)]
 
 
 def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:

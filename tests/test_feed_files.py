@@ -205,3 +205,16 @@ def test_csv_folder_binds_every_file_by_its_header(spark, scratch):
     (folder / "part-3.csv").write_text("root_domain;tld\nx;y\n")
     with pytest.raises(ValueError, match="missing declared columns"):
         read_feed_csv(spark, str(folder), WEBSITE)
+
+
+def test_csv_folders_with_any_name(spark, scratch):
+    for name in ("my feed", "50%25 é+1", "a[b]{c}*"):
+        folder = scratch / name / "in put"
+        folder.mkdir(parents=True)
+        columns = list(WEBSITE.columns)
+        for i, order in enumerate((columns, columns[::-1])):
+            lines = [";".join(order), ";".join(f"{c}{i}" for c in order)]
+            (folder / f"part {i}+%20é.csv").write_text("\n".join(lines), encoding="utf-8")
+        path = str(folder).replace("[", "\\[").replace("{", "\\{").replace("*", "\\*")
+        rows = read_feed_csv(spark, path, WEBSITE).collect()
+        assert sorted(map(tuple, rows)) == [tuple(f"{c}{i}" for c in columns) for i in (0, 1)], name
