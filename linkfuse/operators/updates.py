@@ -53,29 +53,19 @@ def apply_updates(updates: DataFrame) -> DataFrame:
     return live_state(latest_observations(valid_updates(updates)))
 
 
-def state_records(state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per-source records ``(domain, record)`` of the state, in the feeds' shape.
+def update_record(source: str, row: Column) -> Column:
+    """The feed record that a source's row of the five values stands for; a website's name is its legal name."""
+    name = website_name(row["name"], F.lit(None).cast("string")) if source == "W" else row["name"]
+    values = (row[c].alias(c) for c in VALUE_COLUMNS if c != "name")
+    return F.struct(name.alias("name"), *values).cast(RECORD_TYPE)
 
-    A state row stands for a feed record holding only the five values; for
-    websites the name is the legal name, with no site name.
-    """
 
-    def rec(src: str) -> DataFrame:
-        name = (
-            website_name(F.col("name"), F.lit(None).cast("string")) if src == "W" else F.col("name")
-        )
-        return state.where(F.col("source") == src).select(
-            "domain",
-            F.struct(
-                name.alias("name"),
-                F.col("category").alias("category"),
-                F.col("phone").alias("phone"),
-                F.col("country").alias("country"),
-                F.col("region").alias("region"),
-            ).cast(RECORD_TYPE).alias(src.lower()),
-        )
-
-    return rec("F"), rec("G"), rec("W")
+def state_records(state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-source records ``(domain, record)`` of the state, in the feeds' shape."""
+    row = F.struct(*VALUE_COLUMNS)
+    return tuple(
+        state.where(F.col("source") == src).select("domain", update_record(src, row).alias(src.lower())) for src in ("F", "G", "W")
+    )
 
 
 def state_entities(state: DataFrame) -> DataFrame:

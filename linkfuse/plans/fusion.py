@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkfuse.functions.keys import phone_key
+from linkfuse.operators.branches import link_listings
 from linkfuse.operators.linkage import (
     RECORD_TYPE,
     linked_entities,
     places_record,
     presence_counts,
+    website_name,
 )
+from linkfuse.operators.splitting import fuse_parts, split_entities
 from linkfuse.operators.validate import split_by_key_frequency, valid_rows
 from linkfuse.operators.survivorship import (
     ATTRIBUTES,
@@ -108,6 +111,30 @@ def fuse_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuse_to_csv(*load_feeds(spark, data_dir), "fuse_companies")
 
 
+def fuse_split_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fusion job with entities split where their sources conflict, also written as a CSV folder.
+
+    Two businesses under one domain become two golden records.  ``sources`` names the feeds
+    behind a record, ``parts`` tells into how many its entity fell.
+    """
+    parts = stored(split_entities(_entities(spark, data_dir)), "entity-parts")
+    ranked = rank_golden(stored(fuse_parts(parts), "golden-parts"))
+    write_csv_folder(ranked, work_dir(spark, "fuse_split_entities"))
+    return ranked
+
+
+def link_shared_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each map listing on a shared domain with the company it belongs to, if any: branches, not clients of a platform."""
+    social, places, website = load_feeds(spark, data_dir)
+    _, shared = split_by_key_frequency(valid_rows(places, PLACES.key), PLACES.key)
+    sites = valid_rows(website, WEBSITE.key).select(
+        F.col("root_domain").alias("domain"), website_name(F.col("legal_name"), F.col("site_name")).alias("name"), "phone"
+    )
+    return link_listings(
+        shared.select("domain", "name", "phone", "address"), valid_rows(social, SOCIAL.key).select("domain", "name", "phone"), sites
+    )
+
+
 def fuse_companies_strict_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fusion where locations agree only when both country and region agree."""
     return fuse_feeds(*load_feeds(spark, data_dir), strict_location=True)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkfuse.operators import updates as upd
+from linkfuse.operators.history import golden_history
 from linkfuse.operators.survivorship import golden_records, rank_golden, resolve_entities
 from linkfuse.session import stored, work_dir
 from linkfuse.streaming import snapshot
@@ -71,6 +72,11 @@ def fuse_updated_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuse_state(apply_feed_updates(spark, data_dir))
 
 
+def golden_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each golden record over the change feed, with the time span in which it held."""
+    return golden_history(read_updates(spark, data_dir))
+
+
 def update_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late observations arrive, per source and UTC day of observation."""
     return upd.lateness(read_updates(spark, data_dir))
