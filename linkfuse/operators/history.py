@@ -12,14 +12,13 @@ hours is ever sorted in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkfuse.operators.survivorship import resolve_entities
-from linkfuse.operators.updates import VALUE_COLUMNS, update_record, valid_updates
+from linkfuse.operators.updates import SOURCES, VALUE_COLUMNS, recency, standing_record, valid_updates
 from linkfuse.session import stored
 
-SOURCES = ("F", "G", "W")
 GOLDEN_VALUES = ("category", "country", "region", "phone", "name", "score")
 HOUR = 3_600_000_000
 
@@ -45,10 +44,14 @@ def with_previous(rows: DataFrame, columns: list[str], backwards: bool = False)
 
 def source_changes(updates: DataFrame) -> DataFrame:
     """``domain, at, F, G, W``: what each source says from an instant on; null if it says nothing new then."""
+    return latest_of_sources(updates, F.unix_micros("observed_at").alias("at"))
+
+
+def latest_of_sources(updates: DataFrame, *keys: Column) -> DataFrame:
+    """The latest observation of each source about a domain, deletes included; null if a source has none."""
     row = F.struct("action", *VALUE_COLUMNS)
-    at = F.unix_micros("observed_at").alias("at")
-    return valid_updates(updates).groupBy("domain", at).agg(
-        *(F.max_by(row, F.when(F.col("source") == s, F.col("update_id"))).alias(s) for s in SOURCES)
+    return valid_updates(updates).groupBy("domain", *keys).agg(
+        *(F.max_by(row, F.when(F.col("source") == s, recency())).alias(s) for s in SOURCES)
     )
 
 
@@ -59,9 +62,8 @@ def golden_history(updates: DataFrame) -> DataFrame:
     source has deleted the domain.  Arrival order and redelivered observations change nothing.
     """
     states = with_previous(stored(source_changes(updates), "source-changes"), list(SOURCES))
-    now = {s: F.coalesce(s, f"before_{s}") for s in SOURCES}
     entities = states.select(
-        F.struct("domain", "at").alias("domain"), *(F.when(now[s]["action"] != "delete", update_record(s, now[s])).alias(s.lower()) for s in SOURCES)
+        F.struct("domain", "at").alias("domain"), *(standing_record(s, F.coalesce(s, f"before_{s}")).alias(s.lower()) for s in SOURCES)
     )
     fused = resolve_entities(entities).select(
         "domain.domain", "domain.at", F.struct((F.col("sources") > 0).alias("stands"), *GOLDEN_VALUES).alias("record")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkfuse.functions.keys import is_valid_domain
 from linkfuse.operators.linkage import RECORD_TYPE, link_records, website_name
 
+SOURCES = ("F", "G", "W")
 VALUE_COLUMNS = ("name", "category", "phone", "country", "region")
 STATE_COLUMNS = ("source", "domain", *VALUE_COLUMNS, "observed_at", "update_id")
 
@@ -60,11 +61,16 @@ def update_record(source: str, row: Column) -> Column:
     return F.struct(name.alias("name"), *values).cast(RECORD_TYPE)
 
 
+def standing_record(source: str, row: Column) -> Column:
+    """The feed record of a source's latest observation; null if there is none or it is a delete."""
+    return F.when(row["action"] != "delete", update_record(source, row))
+
+
 def state_records(state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per-source records ``(domain, record)`` of the state, in the feeds' shape."""
     row = F.struct(*VALUE_COLUMNS)
     return tuple(
-        state.where(F.col("source") == src).select("domain", update_record(src, row).alias(src.lower())) for src in ("F", "G", "W")
+        state.where(F.col("source") == src).select("domain", update_record(src, row).alias(src.lower())) for src in SOURCES
     )
 
 

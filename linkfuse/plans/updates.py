@@ -8,58 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkfuse.operators import updates as upd
 from linkfuse.operators.history import golden_history
 from linkfuse.operators.survivorship import golden_records, rank_golden, resolve_entities
-from linkfuse.session import stored, work_dir
-from linkfuse.streaming import snapshot
+from linkfuse.session import work_dir
+from linkfuse.streaming.updates_stream import append_observations, read_state
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/feed_updates.parquet")
 
 
-# State table rows: the winning observation of each key, deletes kept as tombstones
-# so that an older observation applied later cannot bring a deleted key back.
-TOMBSTONE_SCHEMA = T.StructType(
-    [
-        T.StructField("source", T.StringType()),
-        T.StructField("domain", T.StringType()),
-        T.StructField("action", T.StringType()),
-        *[T.StructField(c, T.StringType()) for c in upd.VALUE_COLUMNS],
-        T.StructField("observed_at", T.TimestampType()),
-        T.StructField("update_id", T.LongType()),
-    ]
-)
-
-
-def upsert_observations(spark: SparkSession, state_root: str, updates: DataFrame, version: int) -> DataFrame:
-    """Upsert a batch of observations into the state table at ``state_root``.
-
-    Only the keys the batch touches are re-decided: their stored winner and the
-    batch's observations compete, latest ``observed_at`` then largest id.
-    Writes table version ``version`` and returns the live state (no tombstones).
-    """
-    fresh = stored(upd.latest_observations(upd.valid_updates(updates)), "latest-observations")
-    touched = fresh.select("source", "domain")
-    base = snapshot.read_around(spark, state_root, TOMBSTONE_SCHEMA, touched, "domain", before=version)
-    contenders = base.join(touched, ["source", "domain"], "left_semi").unionByName(
-        fresh.select(*TOMBSTONE_SCHEMA.fieldNames())
-    )
-    winners = upd.latest_observations(contenders)
-    snapshot.upsert(spark, state_root, version, winners, touched, ["source", "domain"], TOMBSTONE_SCHEMA)
-    return upd.live_state(snapshot.read_latest(spark, state_root, TOMBSTONE_SCHEMA))
-
-
 def apply_feed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state per source and domain after upserts and deletes.
 
-    The change feed is upserted into a state table in the shared work folder;
+    The winning observations are appended to a state table in the shared work folder;
     the returned rows are its live keys.
     """
-    return upsert_observations(spark, work_dir(spark, "feed_state"), read_updates(spark, data_dir), 0)
+    state_root = work_dir(spark, "feed_state")
+    append_observations(read_updates(spark, data_dir), state_root)
+    return read_state(spark, state_root)
 
 
 def fuse_state(state: DataFrame) -> DataFrame:

@@ -92,27 +92,25 @@ def separator_of(source: Column) -> Column:
     return out
 
 
-def parsed_records(files: DataFrame) -> DataFrame:
+def tokenized_files(files: DataFrame) -> DataFrame:
+    """One row per file: ``file_id, source, header, records``, each record a list of fields."""
+    parsed = parse_bodies(F.col("body"), separator_of(F.col("source"))).alias("p")
+    return files.select("file_id", "source", parsed).select("file_id", "source", "p.header", "p.records")
+
+
+def records_of(tokenized: DataFrame) -> DataFrame:
     """One row per record: ``file_id, source, record_no, header, fields``.
 
     ``record_no`` is the 1-based position among the file's records (blank lines
     are not records).
     """
-    parsed = files.select(
-        "file_id", "source", parse_bodies(F.col("body"), separator_of(F.col("source"))).alias("p")
-    )
-    return parsed.select(
-        "file_id",
-        "source",
-        F.col("p.header").alias("header"),
-        F.posexplode("p.records").alias("pos", "fields"),
-    ).select(
-        "file_id",
-        "source",
-        (F.col("pos") + 1).cast("int").alias("record_no"),
-        "header",
-        "fields",
-    )
+    each = tokenized.select("file_id", "source", "header", F.posexplode("records").alias("pos", "fields"))
+    return each.select("file_id", "source", (F.col("pos") + 1).cast("int").alias("record_no"), "header", "fields")
+
+
+def parsed_records(files: DataFrame) -> DataFrame:
+    """The records of raw files, as ``records_of`` gives them."""
+    return records_of(tokenized_files(files))
 
 
 def bind_by_header(records: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -8,6 +8,7 @@ file lacks is an error for the readers here (the raw-file ingest in
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,31 +156,22 @@ def write_csv_folder(df: DataFrame, path: str, single_file: bool = False) -> Non
 def publish_csv(df: DataFrame, output: str) -> str:
     """Publish ``df`` as the current CSV folder of ``output``; returns the folder.
 
-    Each run writes a fresh folder under ``output`` and then appends it to the
-    output's commit log, so the new folder replaces the earlier one for every
-    reader (``current_csv``) without deleting anything.  A run stopped before
-    its commit leaves the previous folder current; rerunning publishes a
-    complete, identical folder.
+    Each run writes a folder of its own, named by the time.  Spark marks it as complete
+    at the end, and readers take the newest complete one (``current_csv``).  Nothing is
+    deleted, and a run that is stopped leaves the previous folder current.
     """
-    from linkfuse.streaming import snapshot
-
-    spark = df.sparkSession
-    previous = snapshot.committed_version(spark, output)
-    version = 0 if previous is None else previous + 1
-    path = snapshot.fresh_folder(output, f"version-{version}")
+    path = f"{output}/run-{time.time_ns()}"
     write_csv_folder(df, path)
-    snapshot.commit(spark, output, version, path)
     return path
 
 
 def current_csv(spark: SparkSession, output: str) -> str:
     """The folder currently published under ``output`` by ``publish_csv``."""
-    from linkfuse.streaming import snapshot
-
-    found = snapshot.committed(spark, output)
-    if found is None:
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{output}/run-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(done)
+    if not found:
         raise FileNotFoundError(f"nothing published under {output}")
-    return found[1]
+    return f"{output}/{max(status.getPath().getParent().getName() for status in found)}"
 
 
 def read_golden_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,25 +1,21 @@
 """Streaming ingest of raw feed files, and golden records refreshed per batch.
 
-Feed files (rows of ``file_id, source, file_name, received_at, body``) land
-as Parquet files in a folder.  Each micro-batch parses its files by their
-source's header and separator and appends the records to the three feed
-tables, once per file: a batch writes fresh folders and commits one per table
-and batch (``linkfuse.streaming.snapshot``), a batch redone after a stop commits
-an identical copy of which readers take one, and files already logged by an
-earlier batch are skipped.
+Feed files (rows of ``file_id, source, file_name, received_at, body``) land as Parquet
+files in a folder.  A file is taken in once, even if it is delivered again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkfuse.operators.linkage import keyed_records, link_records
 from linkfuse.operators.survivorship import golden_records, resolve_entities
-from linkfuse.sources.feed_files import bind_by_header, parsed_records
-from linkfuse.sources.feeds import FEEDS, GOLDEN_SCHEMA
-from linkfuse.streaming import snapshot
+from linkfuse.session import stored
+from linkfuse.sources.feed_files import bind_by_header, parsed_records, records_of, tokenized_files
+from linkfuse.sources.feeds import FEEDS
+from linkfuse.streaming.tables import append_current, read_or_empty, with_attempt
 
 FILES_SCHEMA = T.StructType(
     [
@@ -30,143 +26,105 @@ FILES_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-
-FILE_LOG_SCHEMA = T.StructType(
+INGESTED_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("records", T.ArrayType(T.ArrayType(T.StringType()))),
         T.StructField("source", T.StringType()),
-        T.StructField("records", T.LongType()),
     ]
 )
+#: Folders that the records to fuse are stored in, by a hash of their domain.
+PARTS = 64
 
 
 def read_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Files as they land, each once; the state store remembers their ids."""
     reader = spark.readStream.schema(FILES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
-
-
-def _append_batch(spark: SparkSession, root: str, name: str, batch_id: int, rows: DataFrame) -> None:
-    """Write one batch of an appended table to a fresh folder and commit it."""
-    table = f"{root}/{name}"
-    path = snapshot.fresh_folder(table, f"batch-{batch_id}")
-    rows.write.parquet(path)
-    snapshot.commit(spark, table, batch_id, path)
-
-
-def read_table(
-    spark: SparkSession, root: str, name: str, schema: T.StructType, before: int | None = None
-) -> DataFrame:
-    """All committed batches of one appended table (below batch ``before``; empty if none)."""
-    paths = snapshot.committed_paths(spark, f"{root}/{name}", before)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def feed_table_schema(code: str) -> T.StructType:
-    spec = next(s for s in FEEDS if s.code == code)
-    return T.StructType(spec.schema.fields + [T.StructField("file_id", T.LongType())])
-
+    return reader.parquet(landing).dropDuplicates(["file_id"])
 
-def ingest_batch(spark: SparkSession, tables_root: str, files: DataFrame, batch_id: int) -> DataFrame:
-    """Parse one batch of files and append its records; returns the new records' domains.
 
-    The batch's new files are tokenized once into a staged table; each feed
-    binds its rows from it by header name.
-    """
-    logged = _logged_before(spark, tables_root, batch_id)
-    staged = snapshot.stage_batch(spark, tables_root, batch_id, files, name="files")
-    fresh = staged.join(logged.select("file_id"), "file_id", "left_anti")
-    parsed = snapshot.stage_batch(spark, tables_root, batch_id, parsed_records(fresh), name="parsed")
-    counts = []
-    touched = []
-    for spec in FEEDS:
-        rows = bind_by_header(parsed.where(F.col("source") == spec.code), spec)
-        _append_batch(spark, tables_root, spec.table, batch_id, rows)
-        touched.append(rows.select(F.col(spec.key).alias("domain")))
-    counts = parsed.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
-    log = fresh.select("file_id", "source").join(counts, "file_id", "left").select(
-        "file_id", "source", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")
-    )
-    _append_batch(spark, tables_root, "file_log", batch_id, log)
-    return touched[0].unionByName(touched[1]).unionByName(touched[2]).distinct()
-
-
-def _logged_before(spark: SparkSession, tables_root: str, batch_id: int) -> DataFrame:
-    return read_table(spark, tables_root, "file_log", FILE_LOG_SCHEMA, before=batch_id)
-
-
-def read_feed_tables(spark: SparkSession, tables_root: str) -> dict[str, DataFrame]:
-    """The three appended feed tables, declared columns plus ``file_id``."""
-    return {
-        spec.code: read_table(spark, tables_root, spec.table, feed_table_schema(spec.code))
-        for spec in FEEDS
-    }
+def _run(writer, checkpoint: str, once: bool):
+    writer = writer.option("checkpointLocation", checkpoint)
+    handle = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")).start()
+    if once:
+        handle.awaitTermination()
+    return handle
 
 
 def run_ingest_stream(
     spark: SparkSession,
     landing: str,
-    tables_root: str,
+    table: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     once: bool = True,
 ):
-    """Append parsed records of arriving files to the three feed tables."""
+    """Append the parsed records of arriving files to one table, by source.
 
-    def each_batch(files: DataFrame, batch_id: int) -> None:
-        ingest_batch(files.sparkSession, tables_root, files, batch_id)
+    Spark's file sink writes each batch exactly once; read the table with
+    ``read_feed_tables`` and ``read_file_log``.
+    """
+    parsed = tokenized_files(read_file_stream(spark, landing, files_per_batch))
+    return _run(parsed.writeStream.format("parquet").partitionBy("source").option("path", table), checkpoint, once)
 
-    q = read_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each_batch)
-    q = q.option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if once else q.trigger(processingTime="1 minute")
-    handle = q.start()
-    if once:
-        handle.awaitTermination()
-    return handle
 
+def read_file_log(spark: SparkSession, table: str) -> DataFrame:
+    """``file_id, source, records``: how many records each ingested file holds."""
+    files = read_or_empty(spark, table, INGESTED_SCHEMA)
+    return files.select("file_id", "source", F.greatest(F.size("records"), F.lit(0)).cast("long").alias("records"))
 
-def refuse_domains(feeds: dict[str, DataFrame], domains: DataFrame) -> DataFrame:
-    """Golden records of every entity on the given domains, from whole feed tables.
 
-    Entities never span domains, so re-fusing the touched domains alone gives
-    the same rows as fusing everything (a new listing can turn its domain from
-    unique to shared, which only changes that domain).
-    """
-    f, g, w = keyed_records(
-        feeds["F"].join(domains, "domain", "left_semi"),
-        feeds["G"].join(domains, "domain", "left_semi"),
-        feeds["W"].join(domains.withColumnRenamed("domain", "root_domain"), "root_domain", "left_semi"),
-    )
-    return golden_records(resolve_entities(link_records(f, g, w)))
+def read_feed_tables(spark: SparkSession, table: str) -> dict[str, DataFrame]:
+    """The ingested rows of the three feeds, declared columns plus ``file_id``."""
+    files = read_or_empty(spark, table, INGESTED_SCHEMA)
+    return {spec.code: bind_by_header(records_of(files.where(F.col("source") == spec.code)), spec) for spec in FEEDS}
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("domain"), F.lit(PARTS)).cast("int").alias("part")
+
+
+def _keyed(files: DataFrame) -> DataFrame:
+    """``domain, source, record, part`` of the valid records in raw files."""
+    parsed = stored(parsed_records(files), "parsed-files")  # once for all three feeds
+    f, g, w = keyed_records(*(bind_by_header(parsed.where(F.col("source") == spec.code), spec) for spec in FEEDS))
+    rows = [t.select("domain", F.lit(s).alias("source"), F.col(s.lower()).alias("record"), _part()) for s, t in (("F", f), ("G", g), ("W", w))]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def _records_on(log: DataFrame, domains: DataFrame) -> DataFrame:
+    """All records so far on the given domains; only the folders that can hold them are read."""
+    parts = [row[0] for row in domains.select(_part()).distinct().collect()]  # at most PARTS rows
+    attempts = log.groupBy("version.batch").agg(F.max("version").alias("version"))  # a redone batch counts once
+    return log.where(F.col("part").isin(parts)).join(attempts.select("version"), "version", "left_semi").join(domains, "domain", "left_semi")
 
 
 def run_fuse_files_stream(
     spark: SparkSession,
     landing: str,
-    tables_root: str,
+    records_root: str,
     golden_root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     once: bool = True,
 ):
-    """Ingest arriving files and refresh the golden records after each batch."""
+    """Refresh the golden records after each batch of arriving files.
+
+    Entities never span domains, so re-fusing the domains that a batch touches, from all
+    of their records so far, gives the same rows as fusing everything.  Read the result
+    with ``updates_stream.read_golden``.
+    """
 
     def each_batch(files: DataFrame, batch_id: int) -> None:
         session = files.sparkSession
-        touched = ingest_batch(session, tables_root, files, batch_id).persist()
-        feeds = read_feed_tables(session, tables_root)
-        feeds = {k: v.drop("file_id") for k, v in feeds.items()}
-        fresh = refuse_domains(feeds, touched)
-        snapshot.upsert(session, golden_root, batch_id, fresh, touched, ["domain"], GOLDEN_SCHEMA)
-        touched.unpersist()
-
-    q = read_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each_batch)
-    q = q.option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if once else q.trigger(processingTime="1 minute")
-    handle = q.start()
-    if once:
-        handle.awaitTermination()
-    return handle
+        new = stored(with_attempt(_keyed(files), batch_id), "new-records")
+        new.write.mode("append").partitionBy("part").parquet(records_root)
+        touched = stored(new.select("domain").distinct(), "touched-domains")
+        records = stored(_records_on(session.read.schema(new.schema).parquet(records_root), touched), "records-to-fuse")
+        sides = [records.where(F.col("source") == s).select("domain", F.col("record").alias(s.lower())) for s in "FGW"]
+        append_current(golden_records(resolve_entities(link_records(*sides))), touched, "domain", golden_root, batch_id)
+
+    return _run(read_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each_batch), checkpoint, once)

@@ -1,10 +1,9 @@
 """Streaming jobs over the change feed: source state, golden records, hourly volume, key validity.
 
-Each job reads change observations as they land in a folder of Parquet files,
-keeps its state in Spark's checkpointed state store and publishes a snapshot
-table (``linkfuse.streaming.snapshot``) upserted by key after every
-micro-batch.  A stopped job restarts from its checkpoint: finished batches are
-not re-applied, and an unfinished one is redone from the same base version.
+Each job reads change observations as they land in a folder of Parquet files and
+appends what a micro-batch changes to a plain Parquet table; the ``read_`` function
+beside it tells what holds now.  A stopped job restarts from its checkpoint.  A batch
+that is redone appends the same rows again, which changes no result.
 """
 
 from __future__ import annotations
@@ -15,9 +14,11 @@ from pyspark.sql import types as T
 
 from linkfuse.functions.keys import is_valid_domain
 from linkfuse.operators import updates as upd
-from linkfuse.operators.survivorship import golden_records, resolve_entities
+from linkfuse.operators.survivorship import golden_records, rank_golden, resolve_entities
+from linkfuse.session import stored
 from linkfuse.sources.feeds import GOLDEN_SCHEMA
-from linkfuse.streaming import snapshot
+from linkfuse.operators.history import latest_of_sources
+from linkfuse.streaming.tables import append_current, read_current, read_or_empty
 
 UPDATES_SCHEMA = T.StructType(
     [
@@ -35,10 +36,12 @@ UPDATES_SCHEMA = T.StructType(
     ]
 )
 
+#: The winning observation of each key; deletes are kept, so that an older one applied later can't bring a key back.
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
         T.StructField("domain", T.StringType()),
+        T.StructField("action", T.StringType()),
         *[T.StructField(c, T.StringType()) for c in upd.VALUE_COLUMNS],
         T.StructField("observed_at", T.TimestampType()),
         T.StructField("update_id", T.LongType()),
@@ -62,9 +65,6 @@ VOLUME_SCHEMA = T.StructType(
     ]
 )
 
-STATE_KEYS = ["source", "domain"]
-
-
 def read_update_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Observations landing as Parquet files in ``landing``, as a stream."""
     reader = spark.readStream.schema(UPDATES_SCHEMA)
@@ -73,17 +73,6 @@ def read_update_stream(spark: SparkSession, landing: str, files_per_batch: int |
     return reader.parquet(landing)
 
 
-def latest_per_key_stream(updates: DataFrame) -> DataFrame:
-    """Streaming latest-wins aggregate per ``(source, domain)``.
-
-    The state store keeps each key's winning observation, deletes included, so
-    a late but older observation never overwrites a newer one, a later one
-    always wins, and a redelivered copy (an identical row) changes nothing.
-    No watermark: no observation is ever dropped as too late.
-    """
-    return upd.latest_observations(upd.valid_updates(updates))
-
-
 def _run(query_builder, checkpoint: str, once: bool = True):
     q = query_builder.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if once else q.trigger(processingTime="1 minute")
@@ -93,10 +82,15 @@ def _run(query_builder, checkpoint: str, once: bool = True):
     return handle
 
 
-def apply_state_batch(spark: SparkSession, state_root: str, changed: DataFrame, batch_id: int) -> None:
-    """Upsert one micro-batch of changed keys into the source-state snapshot."""
-    live = upd.live_state(changed)
-    snapshot.upsert(spark, state_root, batch_id, live, changed, STATE_KEYS, STATE_SCHEMA)
+def append_observations(updates: DataFrame, state_root: str) -> None:
+    """Append the winners among some observations to the state table."""
+    latest = upd.latest_observations(upd.valid_updates(updates))
+    latest.select(*STATE_SCHEMA.fieldNames()).write.mode("append").parquet(state_root)
+
+
+def read_state(spark: SparkSession, state_root: str) -> DataFrame:
+    """The current row of each source and domain: the latest of all appended observations, unless it is a delete."""
+    return upd.live_state(upd.latest_observations(read_or_empty(spark, state_root, STATE_SCHEMA)))
 
 
 def run_source_state_stream(
@@ -107,42 +101,54 @@ def run_source_state_stream(
     files_per_batch: int | None = None,
     once: bool = True,
 ):
-    """Maintain the per-source state table from the change feed as a stream."""
+    """Maintain the per-source state table from the change feed as a stream.
 
-    def each_batch(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
-        changed = snapshot.stage_batch(session, state_root, batch_id, changed)
-        apply_state_batch(session, state_root, changed, batch_id)
+    The latest observation wins whatever order batches come in, so the stream itself
+    needs no state, and a late or redelivered observation is never dropped or counted twice.
+    """
 
-    stream = latest_per_key_stream(read_update_stream(spark, landing, files_per_batch))
-    return _run(stream.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
+    def each_batch(updates: DataFrame, batch_id: int) -> None:
+        append_observations(updates, state_root)
+
+    stream = read_update_stream(spark, landing, files_per_batch)
+    return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, once)
+
+
+def read_golden(spark: SparkSession, golden_root: str) -> DataFrame:
+    """The ranked golden records that stand now."""
+    return rank_golden(read_current(spark, golden_root, "domain", GOLDEN_SCHEMA))
 
 
 def run_golden_stream(
     spark: SparkSession,
     landing: str,
-    state_root: str,
     golden_root: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     once: bool = True,
 ):
-    """Keep golden records current, re-fusing only the domains a batch touches."""
+    """Keep golden records current, re-fusing only the domains a batch touches.
+
+    Spark's state store keeps what each source last said about a domain, deletes
+    included, and hands over all of it when any source says something new.  There is no
+    watermark, so no observation is too late.
+    """
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
-        changed = snapshot.stage_batch(session, state_root, batch_id, changed)
-        apply_state_batch(session, state_root, changed, batch_id)
-        touched = changed.select("domain").distinct()
-        state = snapshot.read_around(session, state_root, STATE_SCHEMA, touched, "domain")
-        affected_state = state.join(touched, "domain", "left_semi")
-        fresh = golden_records(resolve_entities(upd.state_entities(affected_state)))
-        snapshot.upsert(session, golden_root, batch_id, fresh, touched, ["domain"], GOLDEN_SCHEMA)
-
-    stream = latest_per_key_stream(read_update_stream(spark, landing, files_per_batch))
+        changed = stored(changed, "changed-domains")  # read twice below
+        entities = changed.select("domain", *(upd.standing_record(s, F.col(s)).alias(s.lower()) for s in upd.SOURCES))
+        standing = entities.where("f is not null or g is not null or w is not null")
+        append_current(golden_records(resolve_entities(standing)), changed, "domain", golden_root, batch_id)
+
+    stream = latest_of_sources(read_update_stream(spark, landing, files_per_batch))
     return _run(stream.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
 
 
+def read_volume(spark: SparkSession, volume_root: str) -> DataFrame:
+    """Observations per source and hour; counts only grow, so the greatest is the current one."""
+    return read_or_empty(spark, volume_root, VOLUME_SCHEMA).groupBy("source", "window_start").agg(F.max("updates").alias("updates"))
+
+
 def run_volume_stream(
     spark: SparkSession,
     landing: str,
@@ -159,9 +165,7 @@ def run_volume_stream(
     """
 
     def each_batch(windows: DataFrame, batch_id: int) -> None:
-        session = windows.sparkSession
-        windows = snapshot.stage_batch(session, volume_root, batch_id, windows)
-        snapshot.upsert(session, volume_root, batch_id, windows, windows, ["source", "window_start"], VOLUME_SCHEMA)
+        windows.write.mode("append").parquet(volume_root)
 
     updates = read_update_stream(spark, landing, files_per_batch)
     counted = (
@@ -173,6 +177,12 @@ def run_volume_stream(
     return _run_on_disk(spark, counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
 
 
+def read_validity(spark: SparkSession, validity_root: str) -> DataFrame:
+    """Null, invalid and valid keys of each source; counts only grow, so the greatest are the current ones."""
+    counts = ("null_keys", "invalid_keys", "valid_keys")
+    return read_or_empty(spark, validity_root, VALIDITY_SCHEMA).groupBy("source").agg(*(F.max(c).alias(c) for c in counts))
+
+
 def run_validity_stream(
     spark: SparkSession,
     landing: str,
@@ -183,18 +193,15 @@ def run_validity_stream(
 ):
     """Observations with a null, invalid and valid key per source, kept current.
 
-    A redelivered observation counts once, however late it comes.  The table has
-    one row for each source, so every batch publishes all of it.
+    A redelivered observation counts once, however late it comes.
     """
 
     def each_batch(counts: DataFrame, batch_id: int) -> None:
-        path = snapshot.fresh_folder(validity_root, f"version-{batch_id}")
-        counts.write.parquet(path)
-        snapshot.commit(counts.sparkSession, validity_root, batch_id, path)
+        counts.write.mode("append").parquet(validity_root)
 
     updates = read_update_stream(spark, landing, files_per_batch).dropDuplicates(["update_id"])
     counts = key_validity(updates)
-    return _run_on_disk(spark, counts.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint, once)
+    return _run_on_disk(spark, counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
 
 
 def key_validity(updates: DataFrame) -> DataFrame:

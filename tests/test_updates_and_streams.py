@@ -9,14 +9,14 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from conftest import data_root
 from linkfuse.operators.updates import apply_updates, lateness
 from linkfuse.plans.updates import fuse_state
-from linkfuse.streaming import files_stream, snapshot, updates_stream
+from linkfuse.streaming import files_stream, tables, updates_stream
 from linkfuse.sources.feed_files import ingest_files
-from linkfuse.sources.feeds import GOLDEN_SCHEMA
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -89,11 +89,10 @@ def test_state_stream_resumes_after_stop(spark, scratch):
     rows = sorted(UPDATES, key=lambda r: r[5])
     land(spark, rows[:7], landing, 2)
     updates_stream.run_source_state_stream(spark, landing, root, ck, files_per_batch=1)
-    first = snapshot.committed_version(spark, root)
+    assert updates_stream.read_state(spark, root).count() > 0
     land(spark, rows[7:], landing, 2)
     updates_stream.run_source_state_stream(spark, landing, root, ck, files_per_batch=1)
-    assert snapshot.committed_version(spark, root) > first
-    final = snapshot.read_latest(spark, root, updates_stream.STATE_SCHEMA)
+    final = updates_stream.read_state(spark, root)
     assert state_map(final) == EXPECTED_STATE
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, apply_updates(updates_df(spark)).collect()))
 
@@ -103,9 +102,9 @@ def test_golden_stream_matches_batch_fusion(spark, scratch):
     landing = str(base / "landing")
     land(spark, UPDATES, landing, 4)
     updates_stream.run_golden_stream(
-        spark, landing, str(base / "state"), str(base / "golden"), str(base / "ck"), files_per_batch=1
+        spark, landing, str(base / "golden"), str(base / "ck"), files_per_batch=1
     )
-    got = snapshot.read_latest(spark, str(base / "golden"), GOLDEN_SCHEMA)
+    got = updates_stream.read_golden(spark, str(base / "golden"))
     expected = fuse_state(apply_updates(updates_df(spark)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert "b.com" not in {r["domain"] for r in got.collect()}
@@ -117,7 +116,7 @@ def test_volume_stream_counts_each_observation_once(spark, scratch):
     land(spark, UPDATES, landing, 3)
     updates_stream.run_volume_stream(spark, landing, str(base / "vol"), str(base / "ck"), files_per_batch=1)
     got = {(r["source"], r["window_start"]): r["updates"]
-           for r in snapshot.read_latest(spark, str(base / "vol"), updates_stream.VOLUME_SCHEMA).collect()}
+           for r in updates_stream.read_volume(spark, str(base / "vol")).collect()}
     expected = {}
     for uid in {r[0]: r for r in UPDATES}.values():
         hour = uid[4].replace(minute=0, second=0, microsecond=0)
@@ -130,20 +129,19 @@ FILE_SCHEMA = files_stream.FILES_SCHEMA
 
 def test_file_ingest_stream_is_exactly_once(spark, scratch):
     base = scratch / f"files-{uuid.uuid4().hex}"
-    landing, tables, ck = str(base / "landing"), str(base / "tables"), str(base / "ck")
+    landing, table, ck = str(base / "landing"), str(base / "table"), str(base / "ck")
     bodies = [
         (1, "F", "f1.csv", at(0), "domain,name\na.com,Acme\nb.com,Beta\n"),
         (2, "G", "g1.csv", at(1), "name,domain\nAcme,a.com\n"),
         (3, "W", "w1.csv", at(2), "root_domain;legal_name\na.com;Acme Ltd\n"),
     ]
     spark.createDataFrame(bodies[:2], FILE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-    files_stream.run_ingest_stream(spark, landing, tables, ck, files_per_batch=1)
-    spark.createDataFrame(bodies[2:], FILE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-    files_stream.run_ingest_stream(spark, landing, tables, ck, files_per_batch=1)
-    log = {r["file_id"]: r["records"] for r in
-           files_stream.read_table(spark, tables, "file_log", files_stream.FILE_LOG_SCHEMA).collect()}
+    files_stream.run_ingest_stream(spark, landing, table, ck, files_per_batch=1)
+    spark.createDataFrame(bodies[1:], FILE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    files_stream.run_ingest_stream(spark, landing, table, ck, files_per_batch=1)
+    log = {r["file_id"]: r["records"] for r in files_stream.read_file_log(spark, table).collect()}
     assert log == {1: 2, 2: 1, 3: 1}
-    appended = files_stream.read_feed_tables(spark, tables)
+    appended = files_stream.read_feed_tables(spark, table)
     all_files = spark.createDataFrame(bodies, FILE_SCHEMA)
     for code in ("F", "G", "W"):
         got = sorted(map(tuple, appended[code].collect()))
@@ -165,20 +163,18 @@ def test_fuse_files_stream_matches_batch(spark, scratch):
     files_stream.run_fuse_files_stream(
         spark, landing, str(base / "tables"), str(base / "golden"), str(base / "ck"), files_per_batch=1
     )
-    got = snapshot.read_latest(spark, str(base / "golden"), GOLDEN_SCHEMA)
+    got = updates_stream.read_golden(spark, str(base / "golden"))
     expected = fuse_files(spark.createDataFrame(bodies, FILE_SCHEMA))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert got.where(F.col("domain") == "p.com").count() == 2
 
 
-def test_batch_upserts_into_state_table_keep_deletes(spark, scratch):
-    from linkfuse.plans.updates import upsert_observations
-
+def test_appended_observations_keep_deletes(spark, scratch):
     root = str(scratch / f"table-{uuid.uuid4().hex}")
     rows = sorted(UPDATES, key=lambda r: r[5])
-    first, second = rows[:8], rows[8:]
-    upsert_observations(spark, root, spark.createDataFrame(first, SCHEMA), 0)
-    live = upsert_observations(spark, root, spark.createDataFrame(second, SCHEMA), 1)
+    for part in (rows[:8], rows[8:], rows[:8]):  # the first ones again, as after a stop
+        updates_stream.append_observations(spark.createDataFrame(part, SCHEMA), root)
+    live = updates_stream.read_state(spark, root)
     assert state_map(live) == EXPECTED_STATE
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, apply_updates(updates_df(spark)).collect()))
 
@@ -191,53 +187,51 @@ def test_hourly_volume_counts_rows_in_any_order_of_files(spark, scratch):
         rows.repartition(3).write.mode("append").parquet(str(base / "landing"))
     for _ in range(2):  # the second run finds nothing new
         updates_stream.run_volume_stream(spark, str(base / "landing"), str(base / "volume"), str(base / "checkpoint"), files_per_batch=2)
-        got = snapshot.read_latest(spark, str(base / "volume"), updates_stream.VOLUME_SCHEMA)
+        got = updates_stream.read_volume(spark, str(base / "volume"))
         expected = updates.groupBy("source", F.date_trunc("hour", "observed_at")).agg(F.count_distinct("update_id"))
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_an_upsert_of_one_key_rewrites_one_bucket(spark, scratch):
-    root = str(scratch / "one-bucket")
+def test_current_rows_are_those_of_the_latest_attempt(spark, scratch):
+    root = str(scratch / "current-rows")
     schema = spark.createDataFrame([], "domain string, n int").schema
-    rows = spark.createDataFrame([(f"c{i}.com", i) for i in range(200)], schema)
-    snapshot.upsert(spark, root, 0, rows, rows, ["domain"], schema)
-    one = spark.createDataFrame([("c7.com", -7)], schema)
-    snapshot.upsert(spark, root, 1, one, one, ["domain"], schema)
-    log = snapshot._commit_log(spark, root)
-    assert log.where("version = 0").count() == snapshot.BUCKETS
-    assert log.where("version = 1").count() == 1
-    got = {r["domain"]: r["n"] for r in snapshot.read_latest(spark, root, schema).collect()}
-    assert got == {f"c{i}.com": i for i in range(200)} | {"c7.com": -7}
-    snapshot.upsert(spark, root, 2, rows.limit(0), rows, ["domain"], schema)  # deletes all
-    assert snapshot.read_latest(spark, root, schema).count() == 0
-
-
-def test_streams_stopped_inside_a_batch_resume_without_loss_or_repeats(spark, scratch, monkeypatch):
+    write = lambda rows, touched, batch: tables.append_current(
+        spark.createDataFrame(rows, schema), spark.createDataFrame([(t,) for t in touched], "domain string"), "domain", root, batch
+    )
+    assert tables.read_current(spark, root, "domain", schema).count() == 0
+    write([("a", 1), ("b", 2), ("b", 3)], "ab", 0)
+    write([("b", 4)], "bc", 1)
+    write([("b", 5), ("b", 5)], "bc", 1)  # redone
+    write([], "a", 2)
+    assert sorted(map(tuple, tables.read_current(spark, root, "domain", schema).collect())) == [("b", 5), ("b", 5)]
+
+
+def test_streams_stopped_after_a_write_resume_without_loss_or_repeats(spark, scratch, monkeypatch):
     updates = spark.read.parquet(str(data_root() / "sf0.001" / "feed_updates.parquet"))
-    base = scratch / "stopped-inside-a-batch"
+    base = scratch / "stopped-after-a-write"
     landing = str(base / "landing")
     for part in range(3):
         updates.where(F.pmod("update_id", F.lit(3)) == part).coalesce(1).write.mode("append").parquet(landing)
-    commit = snapshot._commit
+    write = DataFrameWriter.parquet
 
     def run(job, name):
-        calls = []
+        root, checkpoint, calls = str(base / name / "table"), str(base / name / "checkpoint"), []
 
-        def stop_once(*args):
-            calls.append(args)
-            if len(calls) == 2:
-                raise RuntimeError("stopped for the test")
-            commit(*args)
+        def stop_once(self, path, *args, **options):
+            write(self, path, *args, **options)
+            if path == root and (calls.append(path) or len(calls) == 2):
+                raise RuntimeError("stopped for the test")  # after the rows are written, before the batch is done
 
-        monkeypatch.setattr(snapshot, "_commit", stop_once)
-        root, checkpoint = str(base / name / "table"), str(base / name / "checkpoint")
+        monkeypatch.setattr(DataFrameWriter, "parquet", stop_once)
         with pytest.raises(Exception, match="stopped for the test"):
             job(spark, landing, root, checkpoint, files_per_batch=1)
         job(spark, landing, root, checkpoint, files_per_batch=1)
         return root
 
-    state = snapshot.read_latest(spark, run(updates_stream.run_source_state_stream, "state"), updates_stream.STATE_SCHEMA)
+    state = updates_stream.read_state(spark, run(updates_stream.run_source_state_stream, "state"))
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, apply_updates(updates).collect()))
-    found = snapshot.read_latest(spark, run(updates_stream.run_validity_stream, "validity"), updates_stream.VALIDITY_SCHEMA)
+    found = updates_stream.read_validity(spark, run(updates_stream.run_validity_stream, "validity"))
     expected = updates_stream.key_validity(updates.dropDuplicates(["update_id"]))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    golden = updates_stream.read_golden(spark, run(updates_stream.run_golden_stream, "golden"))
+    assert sorted(map(tuple, golden.collect())) == sorted(map(tuple, fuse_state(apply_updates(updates)).collect()))
