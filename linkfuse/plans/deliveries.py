@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from linkfuse.functions.keys import is_valid_domain
 from linkfuse.operators.linkage import linked_entities
 from linkfuse.operators.survivorship import resolve_entities
-from linkfuse.session import stored
+from linkfuse.operators.stored_profiles import merged_profiles, store_profile
+from linkfuse.session import stored, work_dir
 from linkfuse.sources.feeds import FEEDS, GOLDEN_COLUMNS, FeedSpec, read_feed_table
 
 DRIFT_MEASURES = ("rows_before", "rows_after", "filled_before", "filled_after", "compared", "changed")
@@ -122,3 +123,18 @@ def feed_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         for spec in FEEDS
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# --- profiles of all deliveries ---------------------------------------------------
+
+
+def merged_delivery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, filled and distinct values of each feed column over both deliveries, merged from their stored profiles.
+
+    Each delivery is read once, when it is profiled; a further one only adds its own profile.
+    """
+    profiles = work_dir(spark, "delivery-profiles")
+    for prefix in ("", "next_"):
+        for spec in FEEDS:
+            store_profile(_delivery(spark, data_dir, spec, prefix), profiles, spec.code, f"{prefix}{spec.table}")
+    return merged_profiles(spark, profiles)

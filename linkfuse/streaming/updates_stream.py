@@ -1,4 +1,4 @@
-"""Streaming jobs over the change feed: source state, golden records, hourly volume, key validity.
+"""Streaming jobs over the change feed: source state, golden records, hourly volume, key validity, silence alarms.
 
 Each job reads change observations as they land in a folder of Parquet files and
 appends what a micro-batch changes to a plain Parquet table; the ``read_`` function
@@ -18,6 +18,7 @@ from linkfuse.operators.survivorship import golden_records, rank_golden, resolve
 from linkfuse.session import stored
 from linkfuse.sources.feeds import GOLDEN_SCHEMA
 from linkfuse.operators.history import latest_of_sources
+from linkfuse.operators.silences import hourly_activity, silences
 from linkfuse.streaming.tables import append_current, read_current, read_or_empty
 
 UPDATES_SCHEMA = T.StructType(
@@ -65,6 +66,25 @@ VOLUME_SCHEMA = T.StructType(
     ]
 )
 
+ACTIVITY_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("first", T.TimestampType()),
+        T.StructField("last", T.TimestampType()),
+    ]
+)
+
+ALARM_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("last_received", T.TimestampType()),
+        T.StructField("alarm_at", T.TimestampType()),
+        T.StructField("resumed_at", T.TimestampType()),
+    ]
+)
+
+
 def read_update_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Observations landing as Parquet files in ``landing``, as a stream."""
     reader = spark.readStream.schema(UPDATES_SCHEMA)
@@ -214,6 +234,39 @@ def key_validity(updates: DataFrame) -> DataFrame:
     )
 
 
+def read_alarms(spark: SparkSession, alarm_root: str) -> DataFrame:
+    """One row per silence of a source; ``resumed_at`` is null while it lasts."""
+    log = read_or_empty(spark, alarm_root, ALARM_SCHEMA)
+    return log.groupBy("source", "last_received", "alarm_at").agg(F.max("resumed_at").alias("resumed_at"))
+
+
+def run_silence_stream(
+    spark: SparkSession,
+    landing: str,
+    activity_root: str,
+    alarm_root: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    once: bool = True,
+):
+    """Raise an alarm when a source has sent nothing for over an hour, and close it when the source resumes.
+
+    Observations arrive in the order of ``received_at``; the newest of any source tells the
+    time.  Each batch appends every source's first and last arrival by hour, then the alarms
+    that are new or newly closed.  A redone batch finds its alarms there and adds none.
+    """
+
+    def each_batch(updates: DataFrame, batch_id: int) -> None:
+        hourly_activity(updates).write.mode("append").parquet(activity_root)
+        raised = read_alarms(spark, alarm_root)
+        now = silences(read_or_empty(spark, activity_root, ACTIVITY_SCHEMA)).alias("now")
+        known = (F.col("now.source") == raised["source"]) & (F.col("now.last_received") == raised["last_received"])
+        news = now.join(raised, known & F.col("now.resumed_at").eqNullSafe(raised["resumed_at"]), "left_anti")
+        stored(news, "alarms").write.mode("append").parquet(alarm_root)
+
+    return _run(read_update_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each_batch), checkpoint, once)
+
+
 def _run_on_disk(spark: SparkSession, query_builder, checkpoint: str, once: bool):
     """Run a stream whose state outgrows memory: RocksDB keeps it on the executors' disks."""
     provider = "spark.sql.streaming.stateStore.providerClass"
