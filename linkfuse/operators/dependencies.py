@@ -15,7 +15,7 @@ from __future__ import annotations
 import itertools
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkfuse.session import stored
@@ -26,25 +26,34 @@ DEPENDENCY_SCHEMA = "determinants string, determined string, considered bigint,
 Candidate = tuple[tuple[int, ...], list[int]]
 
 
+def _hashed(column: Column, salt: int) -> Column:
+    """Two independent 64-bit hashes of a cell, and whether it is filled; null differs from ``""``."""
+    hashes = (F.xxhash64(F.lit(s), column.isNull(), column) for s in (2 * salt, 2 * salt + 1))
+    return F.struct(*(h.alias(name) for h, name in zip(hashes, ("x", "y"))), F.coalesce(column != "", F.lit(False)).alias("filled"))
+
+
 def _kept_rows(rows: DataFrame, candidates: list[Candidate]) -> dict[tuple[tuple[int, ...], int], int]:
     """For each candidate set and target: the rows that can stay if the set is to determine the target.
 
-    ``rows`` has one array column ``cells``; target -1 is the whole row.
+    ``rows`` has one array column ``cells`` of hashed cells; target -1 is the whole row.  A
+    key is the exclusive or of its cells' hashes: 128 bits, whatever the cells' lengths.
     """
     wanted = [{"set": i, "columns": columns, "targets": targets} for i, (columns, targets) in enumerate(candidates)]
     tried = F.from_json(F.lit(json.dumps(wanted)), "array<struct<set:int,columns:array<int>,targets:array<int>>>")
-    keyed = rows.select("cells", F.inline(tried)).select(
-        "cells", "set", F.transform("columns", lambda c: F.get("cells", c)).alias("key"), F.explode("targets").alias("target")
-    )
-    value = F.when(F.col("target") >= 0, F.get("cells", F.col("target")))
+
+    def key(part: str) -> Column:
+        return F.aggregate("columns", F.lit(0).cast("long"), lambda k, c: k.bitwiseXOR(F.get("cells", c)[part]))
+
+    keyed = rows.select("cells", F.inline(tried)).select("cells", "set", key("x").alias("kx"), key("y").alias("ky"), F.explode("targets").alias("target"))
+    cell = F.get("cells", F.col("target"))
     counted = (
-        keyed.select("set", "key", "target", value.alias("value"))
-        .where("target < 0 or value <> ''")
-        .groupBy("set", "key", "target", "value")
+        keyed.where((F.col("target") < 0) | cell["filled"])
+        .select("set", "kx", "ky", "target", *(F.when(F.col("target") >= 0, cell[v]).alias(v) for v in "xy"))
+        .groupBy("set", "kx", "ky", "target", "x", "y")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     # Distinct rows never equal each other as a whole, so one row of each key can stay.
-    most = counted.groupBy("set", "key", "target").agg(F.max(F.when(F.col("target") < 0, 1).otherwise(F.col("n"))).alias("n"))
+    most = counted.groupBy("set", "kx", "ky", "target").agg(F.max(F.when(F.col("target") < 0, 1).otherwise(F.col("n"))).alias("n"))
     kept = most.groupBy("set", "target").agg(F.sum("n").alias("n")).collect()
     return {(candidates[r["set"]][0], r["target"]): r["n"] for r in kept}
 
@@ -58,8 +67,10 @@ def column_dependencies(df: DataFrame, max_violations: float = 0.05) -> DataFram
     column names, ascending and comma-joined: ``""`` for a column with one dominant value.
     """
     names = df.columns
-    rows = stored(df.distinct().select(F.array(*(F.col(f"`{c}`") for c in names)).alias("cells")), "distinct-rows")
-    filled = rows.agg(F.count(F.lit(1)), *(F.count(F.when(F.get("cells", F.lit(i)) != "", 1)) for i in range(len(names)))).first()
+    hashed = df.distinct().select(F.array(*(_hashed(F.col(f"`{c}`"), i) for i, c in enumerate(names))).alias("cells"))
+    # Each row is tried under many sets, so even a small table is spread over all cores.
+    rows = stored(hashed.repartition(df.sparkSession.sparkContext.defaultParallelism), "distinct-rows")
+    filled = rows.agg(F.count(F.lit(1)), *(F.count(F.when(F.get("cells", F.lit(i))["filled"], 1)) for i in range(len(names)))).first()
     considered = {target: n for target, n in zip(range(-1, len(names)), filled) if n}
 
     def violations(candidates: list[Candidate]) -> dict[tuple[tuple[int, ...], int], int]:
