@@ -62,28 +62,40 @@ def profile_typed_columns(df: DataFrame) -> DataFrame:
     their elements, NaN equals itself and 0.0 equals -0.0.  Numbers have a mean,
     spread (sample) and extremes; texts have extremes in binary order, and a mean
     and spread over the values that read as numbers.  All else is null.
+
+    Cells keep their type in a struct with one field for each type, so a single
+    distinct count serves all columns.
     """
 
-    def measures(field: T.StructField) -> Column:
+    types = list(dict.fromkeys(field.dataType for field in df.schema))
+
+    def cell(field: T.StructField) -> Column:
         value = F.col(f"`{field.name}`")
         is_number, is_text = isinstance(field.dataType, T.NumericType), isinstance(field.dataType, T.StringType)
         number = value.cast("double") if is_number else read_number(value) if is_text else F.lit(None).cast("double")
-        own_number = number if is_number else F.lit(None).cast("double")
-        text = value if is_text else F.lit(None).cast("string")
+        typed = [(value if t == field.dataType else F.lit(None).cast(t)).alias(f"type_{i}") for i, t in enumerate(types)]
         return F.struct(
             F.lit(field.name).alias("column_name"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count(value).alias("non_null"),
-            F.count_distinct(value).alias("distinct_values"),
-            F.avg(number).alias("mean"),
-            F.stddev_samp(number).alias("stddev"),
-            F.min(own_number).alias("min_number"),
-            F.max(own_number).alias("max_number"),
-            F.min(text).alias("min_text"),
-            F.max(text).alias("max_text"),
+            F.lit(1).alias("row"),
+            F.when(value.isNotNull(), F.struct(*typed)).alias("value"),
+            number.alias("number"),
+            (number if is_number else F.lit(None).cast("double")).alias("own_number"),
+            (value if is_text else F.lit(None).cast("string")).alias("text"),
         )
 
-    return df.agg(F.array(*map(measures, df.schema)).alias("columns")).select(F.inline("columns"))
+    cells = df.select(F.explode(F.array(*map(cell, df.schema))).alias("cell")).select("cell.*")
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return cells.unionByName(names, allowMissingColumns=True).groupBy("column_name").agg(
+        F.count("row").alias("rows"),
+        F.count("value").alias("non_null"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.avg("number").alias("mean"),
+        F.stddev_samp("number").alias("stddev"),
+        F.min("own_number").alias("min_number"),
+        F.max("own_number").alias("max_number"),
+        F.min("text").alias("min_text"),
+        F.max("text").alias("max_text"),
+    )
 
 
 def profile_distinct_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -123,15 +123,15 @@ def platform_domains(spark: SparkSession, data_dir: str, min_names: int = 3) ->
 def hot_places_domains_approx(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Map-listing domains carrying about ``min_share`` or more of all rows.
 
-    A grouped count pre-aggregates on the map side and the total is a scalar
-    subquery over the same scan, so a platform holding a third of all rows
-    costs one partial count per task.  Shares are exact; the cut at three
-    quarters of ``min_share`` returns every domain at ``min_share`` and none
-    below half of it.
+    A sketch of frequent items, of a size that depends on ``min_share`` alone,
+    finds the candidates, so the many rare domains are never shuffled.  The
+    candidates are then counted exactly; the cut at three quarters of
+    ``min_share`` returns every domain at ``min_share`` and none below half of it.
     """
     places = _feed(spark, data_dir, PLACES).select("domain")
     total = places.select(F.count(F.lit(1))).scalar()
-    counts = places.where(F.col("domain").isNotNull()).groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
+    frequent = places.dropna().freqItems(["domain"], min_share / 4).select(F.explode("domain_freqItems").alias("domain"))
+    counts = places.join(F.broadcast(frequent), "domain").groupBy("domain").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("domain", (F.col("n") / total).alias("share")).where(
         F.col("share") >= min_share * 0.75
     )
