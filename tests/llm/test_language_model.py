@@ -13,11 +13,22 @@ from pyspark.sql import functions as F
 from linkfuse.llm import gru, language_model
 
 
+#: Codes by class.
+SIZES = np.array([1, 5, 3])
+
+
+def test_probabilities_of_all_continuations_add_up():
+    weights = gru.initial(SIZES, np.full(9, 1 / 9))
+    weights += np.random.default_rng(4).normal(0, 0.3, len(weights))
+    pairs = [np.array([a, b]) for a in range(9) for b in range(9)]
+    assert np.isclose(np.exp(gru.log_likelihoods(weights, SIZES, pairs)).sum(), 1, rtol=1e-4)
+
+
 def test_gradient_matches_differences():
     rng = np.random.default_rng(0)
-    classes = 5
-    sequences = [rng.integers(0, classes, n) for n in (3, 1, 7, 4)]
-    weights = gru.initial(classes, np.full(classes, 0.2))
+    sizes = np.array([1, 4, 3])
+    sequences = [rng.integers(0, 8, n) for n in (3, 1, 7, 4)]
+    weights = gru.initial(sizes, np.full(8, 1 / 8))
     weights += rng.normal(0, 0.1, len(weights))
     found = {}
 
@@ -25,21 +36,21 @@ def test_gradient_matches_differences():
         def _step(self, gradient):
             found["gradient"] = gradient.copy()
 
-    Held(weights, classes).learn(sequences)
-    for at in rng.choice(len(weights), 40, replace=False):
+    Held(weights, sizes).learn(sequences)
+    for at in rng.choice(len(weights), 90, replace=False):
         step = np.zeros(len(weights))
         step[at] = 0.03
-        up, down = (gru.log_likelihoods(weights + s, classes, sequences).sum() for s in (step, -step))
+        up, down = (gru.log_likelihoods(weights + s, sizes, sequences).sum() for s in (step, -step))
         assert abs((down - up) / 0.06 / 15 - found["gradient"][at]) < 1e-4
 
 
 def test_likelihood_does_not_depend_on_the_other_sequences():
     rng = np.random.default_rng(1)
     sequences = [rng.integers(0, 9, n) for n in rng.integers(1, 90, 700)]
-    weights = gru.initial(9, np.full(9, 1 / 9))
+    weights = gru.initial(SIZES, np.full(9, 1 / 9))
     weights += rng.normal(0, 0.2, len(weights))
-    together = gru.log_likelihoods(weights, 9, sequences)
-    alone = [gru.log_likelihoods(weights, 9, [s])[0] for s in sequences[:40]]
+    together = gru.log_likelihoods(weights, SIZES, sequences)
+    alone = [gru.log_likelihoods(weights, SIZES, [s])[0] for s in sequences[:40]]
     assert np.allclose(together[:40], alone, rtol=1e-4)
 
 
@@ -47,13 +58,13 @@ def test_one_long_sequence_needs_no_more_memory_than_its_words():
     rng = np.random.default_rng(2)
     long = rng.integers(0, 9, 100_000).astype(np.uint8)
     sequences = [long, *(rng.integers(0, 9, 20).astype(np.uint8) for _ in range(1000))]
-    weights = gru.initial(9, np.full(9, 1 / 9))
+    weights = gru.initial(SIZES, np.full(9, 1 / 9))
     tracemalloc.start()
-    together = gru.log_likelihoods(weights, 9, sequences)
+    together = gru.log_likelihoods(weights, SIZES, sequences)
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 50e6
-    assert np.isclose(together[0], gru.log_likelihoods(weights, 9, [long])[0], rtol=1e-4)
+    assert np.isclose(together[0], gru.log_likelihoods(weights, SIZES, [long])[0], rtol=1e-4)
 
 
 def test_scores(spark, monkeypatch):
@@ -75,6 +86,6 @@ def test_scores(spark, monkeypatch):
         assert abs(row["base_score"] - sum(math.log10(counts[w] + 0.5) - below for w in own)) < 1e-6 * len(own)
         assert row["score"] < 0
     held_out = [r for i, r in got.items() if i % 5 == 1 and i > 3]
-    assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out) * 0.97
+    assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out) * 0.9
     assert language_model.score_documents(docs.limit(0), "doc_id", "text", F.lit(True)).count() == 0
     assert language_model.score_documents(docs.limit(9), "doc_id", "text", F.lit(False)).count() == 9
