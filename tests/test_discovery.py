@@ -195,6 +195,28 @@ def test_dependencies_equal_brute_force(spark, share):
     assert {tuple(r) for r in found} == minimal_sets(set(rows), names, share) and len(found) == len({tuple(r)[:2] for r in found})
 
 
+def test_dependencies_count_few_groups_across_ranges(spark, monkeypatch):
+    """Sets are ruled out by one count a range, and the others shuffle a small part of the rows."""
+    rng = random.Random(8)
+    rows = [(f"id{i}", rng.choice(["", None, f"t{i // 3}", f"t{i // 3}"]), f"n{i // 3}", rng.choice("ab")) for i in range(2400)]
+    counted, tallies = [], dependencies._tallies
+
+    def counting(orders, candidates, across):
+        found = tallies(orders, candidates, across)
+        tests = sum(len(targets) for _, targets in candidates)
+        counted.append((found.where("key is not null").count(), tests, across))
+        return found
+
+    monkeypatch.setattr(dependencies, "_tallies", counting)
+    monkeypatch.setattr(dependencies, "RANGE_ROWS", 200)
+    names = ["id", "place", "name", "kind"]
+    found = dependencies.column_dependencies(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)), 0.05)
+    assert {tuple(r) for r in found.collect()} == minimal_sets(set(rows), names, 0.05)
+    assert all(n == 0 for n, _, across in counted if not across)
+    shuffled, tests = (sum(c[i] for c in counted if c[2]) for i in (0, 1))
+    assert 0 < shuffled < 0.1 * tests * len(rows)
+
+
 def test_dependencies_of_an_empty_table(spark):
     assert dependencies.column_dependencies(spark.createDataFrame([], "a string, b string")).count() == 0
 
