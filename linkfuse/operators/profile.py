@@ -7,6 +7,8 @@ of columns, and every aggregate merges partial results across partitions.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,38 +65,41 @@ def profile_typed_columns(df: DataFrame) -> DataFrame:
     spread (sample) and extremes; texts have extremes in binary order, and a mean
     and spread over the values that read as numbers.  All else is null.
 
-    Cells keep their type in a struct with one field for each type, so a single
-    distinct count serves all columns.
+    Measures come from one pass that shuffles one row a task.  Distinct values are
+    counted for all columns of one type at once, each value once a task at most.
     """
+    by_type: dict[T.DataType, list[str]] = {}
+    for field in df.schema:
+        by_type.setdefault(field.dataType, []).append(field.name)
 
-    types = list(dict.fromkeys(field.dataType for field in df.schema))
+    def distinct(names: list[str]) -> DataFrame:
+        cells = F.array(*(F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").alias("value")) for n in names))
+        values = df.select(F.inline(cells)).where(F.col("value").isNotNull()).distinct()
+        return values.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
 
-    def cell(field: T.StructField) -> Column:
+    def measures(field: T.StructField) -> Column:
         value = F.col(f"`{field.name}`")
         is_number, is_text = isinstance(field.dataType, T.NumericType), isinstance(field.dataType, T.StringType)
-        number = value.cast("double") if is_number else read_number(value) if is_text else F.lit(None).cast("double")
-        typed = [(value if t == field.dataType else F.lit(None).cast(t)).alias(f"type_{i}") for i, t in enumerate(types)]
+        none, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+        number = value.cast("double") if is_number else read_number(value)
+        has_numbers = is_number or is_text
         return F.struct(
             F.lit(field.name).alias("column_name"),
-            F.lit(1).alias("row"),
-            F.when(value.isNotNull(), F.struct(*typed)).alias("value"),
-            number.alias("number"),
-            (number if is_number else F.lit(None).cast("double")).alias("own_number"),
-            (value if is_text else F.lit(None).cast("string")).alias("text"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(value).alias("non_null"),
+            (F.avg(number) if has_numbers else none).alias("mean"),
+            (F.stddev_samp(number) if has_numbers else none).alias("stddev"),
+            (F.min(number) if is_number else none).alias("min_number"),
+            (F.max(number) if is_number else none).alias("max_number"),
+            (F.min(value) if is_text else no_text).alias("min_text"),
+            (F.max(value) if is_text else no_text).alias("max_text"),
         )
 
-    cells = df.select(F.explode(F.array(*map(cell, df.schema))).alias("cell")).select("cell.*")
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    return cells.unionByName(names, allowMissingColumns=True).groupBy("column_name").agg(
-        F.count("row").alias("rows"),
-        F.count("value").alias("non_null"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.avg("number").alias("mean"),
-        F.stddev_samp("number").alias("stddev"),
-        F.min("own_number").alias("min_number"),
-        F.max("own_number").alias("max_number"),
-        F.min("text").alias("min_text"),
-        F.max("text").alias("max_text"),
+    measured = df.agg(F.array(*map(measures, df.schema)).alias("columns")).select(F.inline("columns"))
+    counted = functools.reduce(DataFrame.union, map(distinct, by_type.values()))
+    return measured.join(F.broadcast(counted), "column_name", "left").select(
+        "column_name", "rows", "non_null", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
+        "mean", "stddev", "min_number", "max_number", "min_text", "max_text",
     )
 
 

@@ -159,6 +159,12 @@ def test_typed_profile_of_small_tables(spark):
     assert [tuple(r)[1:] for r in empty] == [(0, 0, 0, *[None] * 6)] * 4
 
 
+def test_typed_profile_sorts_no_cells(spark, capsys):
+    profile_typed_columns(spark.range(9).selectExpr("id", "string(id) AS t", "array(id) AS v", "double(id) AS d")).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort [" not in plan
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_typed_profile_counts_match_sql(spark, scale):
     con = duckdb_over(str(data_root() / scale))
