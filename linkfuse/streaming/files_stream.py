@@ -121,7 +121,8 @@ def run_fuse_files_stream(
     def each_batch(files: DataFrame, batch_id: int) -> None:
         session = files.sparkSession
         new = stored(with_attempt(_keyed(files), batch_id), "new-records")
-        new.write.mode("append").partitionBy("part").parquet(records_root)
+        # Few files a folder, of even size, whatever the number of tasks and however frequent a domain.
+        new.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(records_root)
         touched = stored(new.select("domain").distinct(), "touched-domains")
         records = stored(_records_on(session.read.schema(new.schema).parquet(records_root), touched), "records-to-fuse")
         sides = [records.where(F.col("source") == s).select("domain", F.col("record").alias(s.lower())) for s in "FGW"]
