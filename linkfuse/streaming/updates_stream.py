@@ -19,6 +19,7 @@ from linkfuse.session import stored
 from linkfuse.sources.feeds import GOLDEN_SCHEMA
 from linkfuse.operators.history import latest_of_sources
 from linkfuse.operators.silences import hourly_activity, silences
+from linkfuse.streaming.running import run_stateful_stream
 from linkfuse.streaming.tables import append_current, read_current, read_or_empty
 
 UPDATES_SCHEMA = T.StructType(
@@ -194,7 +195,7 @@ def run_volume_stream(
         .groupBy("source", "window_start")
         .agg(F.count(F.lit(1)).alias("updates"))
     )
-    return _run_on_disk(spark, counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
+    return run_stateful_stream(spark, counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once, on_disk=True)
 
 
 def read_validity(spark: SparkSession, validity_root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from conftest import data_root
 from linkfuse.operators.updates import apply_updates, lateness
 from linkfuse.plans.updates import fuse_state
 from linkfuse.streaming import files_stream, tables, updates_stream
+from linkfuse.streaming.running import LEAST_STATE_PARTS
 from linkfuse.sources.feed_files import ingest_files
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
@@ -235,3 +236,25 @@ def test_streams_stopped_after_a_write_resume_without_loss_or_repeats(spark, scr
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
     golden = updates_stream.read_golden(spark, run(updates_stream.run_golden_stream, "golden"))
     assert sorted(map(tuple, golden.collect())) == sorted(map(tuple, fuse_state(apply_updates(updates)).collect()))
+
+
+@pytest.mark.parametrize("job", ["volume"])
+def test_state_is_split_by_cores_not_by_shuffle_partitions(spark, scratch, job):
+    base = scratch / f"state-parts-{job}"
+    landing, root, checkpoint = (str(base / name) for name in ("landing", "table", "checkpoint"))
+    if job == "ingest":
+        spark.createDataFrame([(1, "F", "f1.csv", at(0), "domain,name\na.com,Acme\n")], FILE_SCHEMA).write.parquet(landing)
+        run = files_stream.run_ingest_stream
+    else:
+        updates_df(spark).write.parquet(landing)
+        run = getattr(updates_stream, f"run_{job}_stream")
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    many = str(max(LEAST_STATE_PARTS, cores) + 5)
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        run(spark, landing, root, checkpoint)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == many
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (base / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == max(LEAST_STATE_PARTS, cores)
