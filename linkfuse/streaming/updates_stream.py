@@ -222,7 +222,7 @@ def run_validity_stream(
 
     updates = read_update_stream(spark, landing, files_per_batch).dropDuplicates(["update_id"])
     counts = key_validity(updates)
-    return _run_on_disk(spark, counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
+    return run_stateful_stream(spark, counts.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once, on_disk=True)
 
 
 def key_validity(updates: DataFrame) -> DataFrame:
@@ -266,14 +266,3 @@ def run_silence_stream(
         stored(news, "alarms").write.mode("append").parquet(alarm_root)
 
     return _run(read_update_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each_batch), checkpoint, once)
-
-
-def _run_on_disk(spark: SparkSession, query_builder, checkpoint: str, once: bool):
-    """Run a stream whose state outgrows memory: RocksDB keeps it on the executors' disks."""
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:  # a query keeps the settings that it was started under
-        return _run(query_builder, checkpoint, once)
-    finally:
-        spark.conf.set(provider, before)
