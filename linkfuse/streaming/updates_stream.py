@@ -19,7 +19,7 @@ from linkfuse.session import stored
 from linkfuse.sources.feeds import GOLDEN_SCHEMA
 from linkfuse.operators.history import latest_of_sources
 from linkfuse.operators.silences import hourly_activity, silences
-from linkfuse.streaming.running import run_stateful_stream
+from linkfuse.streaming.running import run_stateful_stream, run_stream
 from linkfuse.streaming.tables import append_current, read_current, read_or_empty
 
 UPDATES_SCHEMA = T.StructType(
@@ -94,15 +94,6 @@ def read_update_stream(spark: SparkSession, landing: str, files_per_batch: int |
     return reader.parquet(landing)
 
 
-def _run(query_builder, checkpoint: str, once: bool = True):
-    q = query_builder.option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if once else q.trigger(processingTime="1 minute")
-    handle = q.start()
-    if once:
-        handle.awaitTermination()
-    return handle
-
-
 def append_observations(updates: DataFrame, state_root: str) -> None:
     """Append the winners among some observations to the state table."""
     latest = upd.latest_observations(upd.valid_updates(updates))
@@ -132,7 +123,7 @@ def run_source_state_stream(
         append_observations(updates, state_root)
 
     stream = read_update_stream(spark, landing, files_per_batch)
-    return _run(stream.writeStream.foreachBatch(each_batch), checkpoint, once)
+    return run_stream(stream.writeStream.foreachBatch(each_batch), checkpoint, once)
 
 
 def read_golden(spark: SparkSession, golden_root: str) -> DataFrame:
@@ -152,7 +143,8 @@ def run_golden_stream(
 
     Spark's state store keeps what each source last said about a domain, deletes
     included, and hands over all of it when any source says something new.  There is no
-    watermark, so no observation is too late.
+    watermark, so no observation is too late.  The state is kept in RocksDB, on the
+    executors' disks.
     """
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
@@ -162,7 +154,7 @@ def run_golden_stream(
         append_current(golden_records(resolve_entities(standing)), changed, "domain", golden_root, batch_id)
 
     stream = latest_of_sources(read_update_stream(spark, landing, files_per_batch))
-    return _run(stream.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once)
+    return run_stateful_stream(spark, stream.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, once, on_disk=True)
 
 
 def read_volume(spark: SparkSession, volume_root: str) -> DataFrame:
@@ -265,4 +257,4 @@ def run_silence_stream(
         news = now.join(raised, known & F.col("now.resumed_at").eqNullSafe(raised["resumed_at"]), "left_anti")
         stored(news, "alarms").write.mode("append").parquet(alarm_root)
 
-    return _run(read_update_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each_batch), checkpoint, once)
+    return run_stream(read_update_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each_batch), checkpoint, once)
