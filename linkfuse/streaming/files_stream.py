@@ -15,6 +15,7 @@ from linkfuse.operators.survivorship import golden_records, resolve_entities
 from linkfuse.session import stored
 from linkfuse.sources.feed_files import bind_by_header, parsed_records, records_of, tokenized_files
 from linkfuse.sources.feeds import FEEDS
+from linkfuse.streaming.running import run_stateful_stream
 from linkfuse.streaming.tables import append_current, read_or_empty, with_attempt
 
 FILES_SCHEMA = T.StructType(
@@ -46,14 +47,6 @@ def read_file_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     return reader.parquet(landing).dropDuplicates(["file_id"])
 
 
-def _run(writer, checkpoint: str, once: bool):
-    writer = writer.option("checkpointLocation", checkpoint)
-    handle = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")).start()
-    if once:
-        handle.awaitTermination()
-    return handle
-
-
 def run_ingest_stream(
     spark: SparkSession,
     landing: str,
@@ -68,7 +61,7 @@ def run_ingest_stream(
     ``read_feed_tables`` and ``read_file_log``.
     """
     parsed = tokenized_files(read_file_stream(spark, landing, files_per_batch))
-    return _run(parsed.writeStream.format("parquet").partitionBy("source").option("path", table), checkpoint, once)
+    return run_stateful_stream(spark, parsed.writeStream.format("parquet").partitionBy("source").option("path", table), checkpoint, once)
 
 
 def read_file_log(spark: SparkSession, table: str) -> DataFrame:
@@ -128,4 +121,4 @@ def run_fuse_files_stream(
         sides = [records.where(F.col("source") == s).select("domain", F.col("record").alias(s.lower())) for s in "FGW"]
         append_current(golden_records(resolve_entities(link_records(*sides))), touched, "domain", golden_root, batch_id)
 
-    return _run(read_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each_batch), checkpoint, once)
+    return run_stateful_stream(spark, read_file_stream(spark, landing, files_per_batch).writeStream.foreachBatch(each_batch), checkpoint, once)

@@ -238,7 +238,7 @@ def test_streams_stopped_after_a_write_resume_without_loss_or_repeats(spark, scr
     assert sorted(map(tuple, golden.collect())) == sorted(map(tuple, fuse_state(apply_updates(updates)).collect()))
 
 
-@pytest.mark.parametrize("job", ["volume", "validity", "golden"])
+@pytest.mark.parametrize("job", ["volume", "validity", "golden", "ingest"])
 def test_state_is_split_by_cores_not_by_shuffle_partitions(spark, scratch, job):
     base = scratch / f"state-parts-{job}"
     landing, root, checkpoint = (str(base / name) for name in ("landing", "table", "checkpoint"))
